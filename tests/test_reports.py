@@ -1,0 +1,25 @@
+"""Reports compared with their reference SQL on the small and the odd data."""
+
+import pytest
+
+from tillbook.plans import reference_sql
+from tillbook.plans import reports as P
+
+from conftest import assert_same_rows, data_dir
+
+REPORT_JOBS = [
+    "best_sellers", "recommendations", "product_period_sales", "period_sale_lines",
+    "period_sales_filter", "sales_history_filter", "sales_history", "sales_with_cashier",
+    "sales_summary", "kpi_transactions", "kpi_revenue", "kpi_units_sold", "kpi_catalog",
+    "trend_hourly", "trend_daily", "trend_monthly", "trend_scale", "product_list",
+    "daily_close_report", "cashier_performance", "hourly_weekday_heatmap",
+    "product_monthly_sales", "draft_sales_backlog",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_report_matches_reference_sql(spark, name, folder):
+    path = data_dir(folder)
+    df = getattr(P, name)(spark, path)
+    assert_same_rows(df, path, reference_sql(name))
