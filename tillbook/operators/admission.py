@@ -14,7 +14,10 @@ stock used by earlier baskets is bounded from below and above:
 A basket is accepted when each constrained row fits even under ``high``, and
 rejected when some row fails even under ``low``.  The earliest undecided
 basket has no undecided predecessors, so it is always settled: the loop ends,
-and in practice after a handful of rounds.  Products whose total positive
+and in practice after a handful of rounds.  Once the undecided baskets hold
+at most ``serial_limit`` rows, they are settled exactly in one ordered pass
+inside a single task (the accepted demand before each row is already known,
+so that pass only adds what it accepts itself).  Products whose total positive
 demand fits their stock can never reject anything and are set aside before
 the first round.  Running sums use :func:`~tillbook.operators.numbering.prefix_sums`,
 so a product holding a large share of the rows is still split over tasks.
@@ -24,6 +27,9 @@ folder.
 
 from __future__ import annotations
 
+import logging
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +38,44 @@ from tillbook.session import ensure_checkpoint_dir
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
+log = logging.getLogger(__name__)
+
+# Most undecided (basket, product) rows settled in one ordered pass.
+SERIAL_LIMIT = 200_000
+
+
+def ordered_settler():
+    """The ordered pass over undecided rows, as a self-contained function
+    (it ships to the Python workers by value).  A basket is accepted when
+    each constrained row fits after the accepted demand before it (``acc``)
+    plus what this pass accepted earlier for the same product."""
+    accepted, rejected = ACCEPTED, REJECTED
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["seq", "product_id"], kind="stable")
+        extra: dict[int, int] = {}
+        out_seq, out_status = [], []
+        for seq, basket in rows.groupby("seq", sort=True):
+            fits = True
+            for pid, delta, constrained, stock, acc in zip(
+                    basket["product_id"], basket["delta"], basket["constrained"],
+                    basket["stock"], basket["acc"]):
+                if constrained and delta > stock - acc - extra.get(pid, 0):
+                    fits = False
+                    break
+            if fits:
+                for pid, delta in zip(basket["product_id"], basket["delta"]):
+                    extra[pid] = extra.get(pid, 0) + int(delta)
+            out_seq.append(int(seq))
+            out_status.append(accepted if fits else rejected)
+        return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
+                             "new_status": pd.Series(out_status, dtype="object")})
+
+    return settle
+
 
-def admit_in_order(demand: DataFrame, stock: DataFrame) -> DataFrame:
+def admit_in_order(demand: DataFrame, stock: DataFrame,
+                   serial_limit: int = SERIAL_LIMIT) -> DataFrame:
     """Decide baskets in order against stock.
 
     ``demand``: ``(seq, product_id, delta, constrained)``, one row per
@@ -44,6 +86,7 @@ def admit_in_order(demand: DataFrame, stock: DataFrame) -> DataFrame:
     """
     spark = demand.sparkSession
     ensure_checkpoint_dir(spark)
+    demand = demand.select("seq", "product_id", "delta", "constrained").checkpoint(eager=True)
     rows = demand.join(stock.select("product_id", "stock"), "product_id", "inner")
     positive = (rows.groupBy("product_id")
                 .agg(F.sum(F.greatest("delta", F.lit(0))).alias("positive_total")))
@@ -58,7 +101,10 @@ def admit_in_order(demand: DataFrame, stock: DataFrame) -> DataFrame:
                      .otherwise(F.lit(ACCEPTED)).alias("status"))
              .checkpoint(eager=True))
     undecided = state.where(F.col("status") == UNDECIDED).count()
+    rounds = 0
     while undecided:
+        rounds += 1
+        log.info("stock admission round %d: %d baskets undecided", rounds, undecided)
         with_status = tight.join(state, "seq", "inner")
         is_acc = F.col("status") == ACCEPTED
         is_und = F.col("status") == UNDECIDED
@@ -67,6 +113,17 @@ def admit_in_order(demand: DataFrame, stock: DataFrame) -> DataFrame:
             "pos_u": F.when(is_und, F.greatest("delta", F.lit(0))).otherwise(F.lit(0)),
             "neg_u": F.when(is_und, F.least("delta", F.lit(0))).otherwise(F.lit(0)),
         })
+        open_rows = sums.where(is_und)
+        if open_rows.count() <= serial_limit:
+            log.info("settling %d undecided baskets in one ordered pass", undecided)
+            settled = (open_rows.select(F.lit(0).alias("__one"), "seq", "product_id", "delta",
+                                        "constrained", "stock", "acc")
+                       .groupBy("__one")
+                       .applyInPandas(ordered_settler(), "seq bigint, new_status string"))
+            state = (state.join(settled, "seq", "left")
+                     .select("seq", F.coalesce("new_status", "status").alias("status"))
+                     .checkpoint(eager=True))
+            break
         sure_ok = ~F.col("constrained") | (
             F.col("delta") <= F.col("stock") - (F.col("acc") + F.col("pos_u")))
         sure_fail = F.col("constrained") & (

@@ -186,9 +186,9 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
     UNDERPAID, UNKNOWN_USER and INSUFFICIENT_STOCK for a product's lines
     together.  Accepted sales are appended as drafts with their lines
     (unmerged, name and price copied) and stock goes down."""
-    reqs = checkout_checks(distinct_requests(requests, ops=("create",)))
+    reqs = checkout_checks(distinct_requests(requests, ops=("create",))).checkpoint(eager=True)
     valid = reqs.where(F.col("reason").isNull())
-    lines = price_lines(basket_lines(valid), products)
+    lines = price_lines(basket_lines(valid), products).checkpoint(eager=True)
     demand = summed_demand(lines.where("known"))
 
     payment = F.coalesce(F.col("payment"), F.lit(0.0))
@@ -225,10 +225,12 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                   first_reason((F.col("underpaid"), "UNDERPAID"),
                                (~F.col("user_known"), "UNKNOWN_USER"),
                                (F.col("sum_short"), "INSUFFICIENT_STOCK"))))
-              .withColumn("accepted", F.col("reason").isNull()))
+              .withColumn("accepted", F.col("reason").isNull())
+              .checkpoint(eager=True))
 
     accepted = judged.where("accepted")
-    numbered = number_invoices(assign_ids(accepted, sales, "seq", "sale_id"), sales, tz)
+    numbered = number_invoices(assign_ids(accepted, sales, "seq", "sale_id"), sales, tz) \
+        .checkpoint(eager=True)
     pay = whole_number(payment)
     outcome_cols = numbered.select("seq", "sale_id", "invoice_no", "total",
                                    (pay - F.col("total")).alias("change_amount"))
@@ -309,7 +311,8 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
          "FINALIZED"),
         (F.coalesce("old_unknown", F.lit(False)) | F.coalesce("new_unknown", F.lit(False)),
          "UNKNOWN_PRODUCT"))
-    reqs = reqs.withColumn("pre_reason", pre_stock)
+    reqs = reqs.withColumn("pre_reason", pre_stock).checkpoint(eager=True)
+    new_lines = new_lines.checkpoint(eager=True)
 
     # Net demand per (seq, product): new minus old quantity; only products on
     # new lines must fit.
@@ -332,7 +335,8 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
               .withColumn("reason", F.coalesce(
                   "pre_reason", first_reason((F.col("short"), "INSUFFICIENT_STOCK"),
                                              (F.col("underpaid"), "UNDERPAID"))))
-              .withColumn("accepted", F.col("reason").isNull()))
+              .withColumn("accepted", F.col("reason").isNull())
+              .checkpoint(eager=True))
     pay = whole_number(payment)
     outcomes = judged.select(
         "seq", "sale_id", "accepted", "reason",
