@@ -103,3 +103,36 @@ def legacy_credential_scan(users: DataFrame) -> DataFrame:
     """Users whose stored credential is not in hashed form (null and empty
     included); the credential itself is not returned."""
     return users.where(~is_hashed_credential("password")).select("id", "username")
+
+
+# Details text recorded when the shop settings change.
+CONFIG_CHANGE_DETAILS = "Memperbarui nama/deskripsi aplikasi"
+
+CHANGE_EVENT_COLUMNS = ["source", "seq", "created_at", "actor_id", "actor_role", "action",
+                        "entity", "entity_id", "details"]
+
+
+def change_events(changes: list[DataFrame], users: DataFrame, audit: DataFrame) -> DataFrame:
+    """Audit rows for accepted changes.
+
+    ``changes`` hold :data:`CHANGE_EVENT_COLUMNS` (``source`` orders the
+    change kinds that share a request time).  The actor's current username
+    and the request's role are recorded (``system`` when unknown), ids
+    continue after the audit table's highest id in request-time order, and
+    the rows are normalized like any other event."""
+    from tillbook.operators.ledger import high_water
+    from tillbook.operators.ordering import global_position
+    events = changes[0].select(*CHANGE_EVENT_COLUMNS)
+    for c in changes[1:]:
+        events = events.unionByName(c.select(*CHANGE_EVENT_COLUMNS))
+    names = users.select(F.col("id").alias("actor_id"), F.col("username").alias("actor_name"))
+    ordered = global_position(events.join(names, "actor_id", "left"),
+                              ["created_at", "source", "seq"], "position")
+    rows = ordered.select(
+        (high_water(audit) + F.col("position")).alias("id"),
+        F.col("actor_id").alias("user_id"),
+        F.coalesce("actor_name", F.lit("system")).alias("username"),
+        F.coalesce("actor_role", F.lit("system")).alias("role"),
+        "action", "entity", F.col("entity_id").cast("string").alias("entity_id"), "details",
+        "created_at")
+    return normalize_audit(rows, dedupe=False)

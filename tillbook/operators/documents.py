@@ -105,3 +105,19 @@ def export_summary(summary: DataFrame, filter_label: str) -> DataFrame:
     return (summary.select(F.inline(pairs))
             .select(F.col("position").cast("int").alias("position"),
                     F.lit(filter_label).alias("filter_label"), "label", "value"))
+
+
+def sale_detail(sales: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+    """Each sale's header with the cashier's name and its lines nested in
+    line-id order (an empty list for a sale without lines)."""
+    line_type = "array<struct<id:bigint,product_id:bigint,name:string,price:bigint," \
+                "qty:bigint,subtotal:bigint>>"
+    nested = (items.groupBy("sale_id")
+              .agg(F.array_sort(F.collect_list(F.struct("id", "product_id", "name", "price",
+                                                        "qty", "subtotal"))).alias("items")))
+    s = sales_with_cashier(sales, users)
+    return (s.join(nested, s["id"] == nested["sale_id"], "left")
+            .select(s["id"], "invoice_no", "user_id", "cashier_name", "payment_method", "total",
+                    "payment", "change_amount",
+                    F.coalesce("is_finalized", F.lit(False)).alias("is_finalized"), "created_at",
+                    F.coalesce(F.col("items"), F.array().cast(line_type)).alias("items")))

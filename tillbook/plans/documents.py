@@ -64,3 +64,9 @@ def sales_report_export_summary(spark: SparkSession, data_dir: str, out_path: st
     out_path = out_path or new_run_dir(spark, "sales_report_export")
     write_report_csv(rows, f"{out_path}/summary")
     return rows
+
+
+def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with its cashier name and nested lines."""
+    led = Ledger(spark, data_dir)
+    return D.sale_detail(led.sales, led.items, led.users)
