@@ -42,6 +42,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.unionOutputPartitioning", "false")
                .config("spark.driver.memory", "4g")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))

@@ -140,3 +140,102 @@ def serial_admission(folder: str) -> dict[int, bool]:
                 stock[p] -= q
         out[r["seq"]] = ok
     return out
+
+
+def serial_amend(folder: str) -> dict[int, tuple]:
+    products = {p["id"]: p for p in load(folder, "pos_products")}
+    stock = {i: p["stock"] for i, p in products.items()}
+    sales = {s["id"]: s for s in load(folder, "pos_sales")}
+    lines: dict[int, list[dict]] = {}
+    for line in load(folder, "pos_sale_items"):
+        lines.setdefault(line["sale_id"], []).append(line)
+    seen: set[int] = set()
+    out = {}
+    for r in distinct_ops(load(folder, "sale_requests"), ("update",)):
+        sid, items = r["sale_id"], r["items"]
+        method = method_of(r["payment_method"])
+        reason, total = None, None
+        first = sid is None or sid not in seen
+        if sid is not None:
+            seen.add(sid)
+        if sid is None or sid <= 0:
+            reason = "INVALID_ID"
+        elif not items:
+            reason = "EMPTY_CART"
+        elif not all(line_ok(x) for x in items):
+            reason = "INVALID_ITEM"
+        elif method not in ("tunai", "qris"):
+            reason = "INVALID_METHOD"
+        elif sid not in sales:
+            reason = "NOT_FOUND"
+        elif not first:
+            reason = "DUPLICATE_IN_BATCH"
+        elif sales[sid]["is_finalized"] and r["actor_role"] != "admin":
+            reason = "FINALIZED"
+        elif (any(x["product_id"] not in products for x in lines.get(sid, []))
+              or any(x["product_id"] not in products for x in items)):
+            reason = "UNKNOWN_PRODUCT"
+        else:
+            old: dict[int, int] = {}
+            for x in lines.get(sid, []):
+                old[x["product_id"]] = old.get(x["product_id"], 0) + x["qty"]
+            new: dict[int, int] = {}
+            for x in items:
+                new[x["product_id"]] = new.get(x["product_id"], 0) + whole(x["qty"])
+            if any(q > stock[p] + old.get(p, 0) for p, q in new.items()):
+                reason = "INSUFFICIENT_STOCK"
+            else:
+                total = sum(products[x["product_id"]]["price"] * whole(x["qty"]) for x in items)
+                pay = r["payment"] if r["payment"] is not None else 0.0
+                if whole(pay) is None or pay < total:
+                    reason = "UNDERPAID"
+            if reason is None:
+                for p, q in old.items():
+                    stock[p] += q
+                for p, q in new.items():
+                    stock[p] -= q
+                lines[sid] = [{"product_id": x["product_id"], "qty": whole(x["qty"])}
+                              for x in items]
+        if reason is None:
+            pay = whole(r["payment"] if r["payment"] is not None else 0.0)
+            out[r["seq"]] = (sid, True, None, total, pay - total)
+        else:
+            out[r["seq"]] = (sid, False, reason, None, None)
+    return out, stock
+
+
+def serial_cart_replay(folder: str) -> dict[tuple[int, int], int]:
+    products = {p["id"]: p for p in load(folder, "pos_products")}
+    lines = load(folder, "pos_sale_items")
+    seen, events = set(), []
+    for e in sorted(load(folder, "cart_events"), key=lambda e: e["event_id"]):
+        if e["event_id"] not in seen:
+            seen.add(e["event_id"])
+            events.append(e)
+    editing: dict[int, int] = {}
+    for e in events:
+        if e["editing_sale_id"] is not None:
+            c = e["cart_id"]
+            editing[c] = min(editing.get(c, e["editing_sale_id"]), e["editing_sale_id"])
+    held: dict[tuple[int, int], int] = {}
+    for x in lines:
+        held[(x["sale_id"], x["product_id"])] = held.get((x["sale_id"], x["product_id"]), 0) + x["qty"]
+    carts: dict[int, dict[int, int]] = {}
+    for c, sid in editing.items():
+        for (s, p), q in held.items():
+            if s == sid:
+                carts.setdefault(c, {})[p] = q
+    for e in events:
+        c, p, op = e["cart_id"], e["product_id"], e["op"]
+        cart = carts.setdefault(c, {})
+        allowance = (products[p]["stock"] if p in products else 0) + held.get((editing.get(c), p), 0)
+        q = whole(e["qty"])
+        if op == "add":
+            if p in products and q is not None and q > 0 and cart.get(p, 0) + q <= allowance:
+                cart[p] = cart.get(p, 0) + q
+        elif op == "set":
+            if p in cart and q is not None and q > 0 and q <= allowance:
+                cart[p] = q
+        elif op == "remove":
+            cart.pop(p, None)
+    return {(c, p): q for c, cart in carts.items() for p, q in cart.items()}

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.numbering import prefix_sums
-from tillbook.session import ensure_checkpoint_dir
+from tillbook.session import ensure_checkpoint_dir, materialize
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
@@ -86,56 +86,49 @@ def admit_in_order(demand: DataFrame, stock: DataFrame,
     """
     spark = demand.sparkSession
     ensure_checkpoint_dir(spark)
-    demand = demand.select("seq", "product_id", "delta", "constrained").checkpoint(eager=True)
+    demand = materialize(demand.select("seq", "product_id", "delta", "constrained"), "demand")
     rows = demand.join(stock.select("product_id", "stock"), "product_id", "inner")
     positive = (rows.groupBy("product_id")
                 .agg(F.sum(F.greatest("delta", F.lit(0))).alias("positive_total")))
-    tight = (rows.join(positive, "product_id", "inner")
-             .where(F.col("positive_total") > F.col("stock"))
-             .select("seq", "product_id", "delta", "constrained", "stock")
-             .checkpoint(eager=True))
+    tight = materialize(rows.join(positive, "product_id", "inner")
+                        .where(F.col("positive_total") > F.col("stock"))
+                        .select("seq", "product_id", "delta", "constrained", "stock"), "tight")
     open_baskets = (tight.where("constrained").select("seq").distinct()
                     .withColumn("open", F.lit(True)))
-    state = (demand.select("seq").distinct().join(open_baskets, "seq", "left")
-             .select("seq", F.when(F.col("open"), F.lit(UNDECIDED))
-                     .otherwise(F.lit(ACCEPTED)).alias("status"))
-             .checkpoint(eager=True))
+    state = materialize(demand.select("seq").distinct().join(open_baskets, "seq", "left")
+                        .select("seq", F.when(F.col("open"), F.lit(UNDECIDED))
+                                .otherwise(F.lit(ACCEPTED)).alias("status")), "state")
     undecided = state.where(F.col("status") == UNDECIDED).count()
     rounds = 0
     while undecided:
         rounds += 1
         log.info("stock admission round %d: %d baskets undecided", rounds, undecided)
-        with_status = tight.join(state, "seq", "inner")
         is_acc = F.col("status") == ACCEPTED
         is_und = F.col("status") == UNDECIDED
-        sums = prefix_sums(with_status, ["product_id"], "seq", {
+        sums = prefix_sums(tight.join(state, "seq", "inner"), ["product_id"], "seq", {
             "acc": F.when(is_acc, F.col("delta")).otherwise(F.lit(0)),
             "pos_u": F.when(is_und, F.greatest("delta", F.lit(0))).otherwise(F.lit(0)),
             "neg_u": F.when(is_und, F.least("delta", F.lit(0))).otherwise(F.lit(0)),
         })
-        open_rows = sums.where(is_und)
+        open_rows = materialize(sums.where(is_und), "open")
         if open_rows.count() <= serial_limit:
             log.info("settling %d undecided baskets in one ordered pass", undecided)
-            settled = (open_rows.select(F.lit(0).alias("__one"), "seq", "product_id", "delta",
+            decided = (open_rows.select(F.lit(0).alias("__one"), "seq", "product_id", "delta",
                                         "constrained", "stock", "acc")
                        .groupBy("__one")
                        .applyInPandas(ordered_settler(), "seq bigint, new_status string"))
-            state = (state.join(settled, "seq", "left")
-                     .select("seq", F.coalesce("new_status", "status").alias("status"))
-                     .checkpoint(eager=True))
-            break
-        sure_ok = ~F.col("constrained") | (
-            F.col("delta") <= F.col("stock") - (F.col("acc") + F.col("pos_u")))
-        sure_fail = F.col("constrained") & (
-            F.col("delta") > F.col("stock") - (F.col("acc") + F.col("neg_u")))
-        decided = (sums.where(is_und)
-                   .groupBy("seq")
-                   .agg(F.bool_and(sure_ok).alias("ok"), F.bool_or(sure_fail).alias("fail"))
-                   .select("seq", F.when(F.col("fail"), F.lit(REJECTED))
-                           .when(F.col("ok"), F.lit(ACCEPTED)).alias("new_status")))
-        state = (state.join(decided, "seq", "left")
-                 .select("seq", F.coalesce("new_status", "status").alias("status"))
-                 .checkpoint(eager=True))
+        else:
+            sure_ok = ~F.col("constrained") | (
+                F.col("delta") <= F.col("stock") - (F.col("acc") + F.col("pos_u")))
+            sure_fail = F.col("constrained") & (
+                F.col("delta") > F.col("stock") - (F.col("acc") + F.col("neg_u")))
+            decided = (open_rows.groupBy("seq")
+                       .agg(F.bool_and(sure_ok).alias("ok"), F.bool_or(sure_fail).alias("fail"))
+                       .select("seq", F.when(F.col("fail"), F.lit(REJECTED))
+                               .when(F.col("ok"), F.lit(ACCEPTED)).alias("new_status")))
+        state = materialize(state.join(decided, "seq", "left")
+                            .select("seq", F.coalesce("new_status", "status").alias("status")),
+                            "state")
         undecided = state.where(F.col("status") == UNDECIDED).count()
     return state.select("seq", (F.col("status") == ACCEPTED).alias("accepted"))
 

@@ -21,6 +21,7 @@ from tillbook.functions.text import normalize_method, whole_number
 from tillbook.operators.admission import admit_in_order, stock_before
 from tillbook.operators.numbering import consecutive_rank, first_per_key, prefix_sums
 from tillbook.operators.validation import checkout_checks, first_reason, has_invalid_line
+from tillbook.session import materialize
 from tillbook.sources import schemas
 from tillbook.sources.tables import distinct_requests
 
@@ -186,9 +187,9 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
     UNDERPAID, UNKNOWN_USER and INSUFFICIENT_STOCK for a product's lines
     together.  Accepted sales are appended as drafts with their lines
     (unmerged, name and price copied) and stock goes down."""
-    reqs = checkout_checks(distinct_requests(requests, ops=("create",))).checkpoint(eager=True)
+    reqs = materialize(checkout_checks(distinct_requests(requests, ops=("create",))))
     valid = reqs.where(F.col("reason").isNull())
-    lines = price_lines(basket_lines(valid), products).checkpoint(eager=True)
+    lines = materialize(price_lines(basket_lines(valid), products))
     demand = summed_demand(lines.where("known"))
 
     payment = F.coalesce(F.col("payment"), F.lit(0.0))
@@ -217,7 +218,8 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                   .groupBy("seq").agg(F.min_by("code", "position").alias("line_reason")))
     any_short = short.groupBy("seq").agg(F.lit(True).alias("sum_short"))
 
-    judged = (reqs.join(baskets.select("seq", "total", "underpaid", "user_known"), "seq", "left")
+    judged = materialize(
+        reqs.join(baskets.select("seq", "total", "underpaid", "user_known"), "seq", "left")
               .join(line_check, "seq", "left")
               .join(any_short, "seq", "left")
               .withColumn("reason", F.coalesce(
@@ -225,12 +227,11 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                   first_reason((F.col("underpaid"), "UNDERPAID"),
                                (~F.col("user_known"), "UNKNOWN_USER"),
                                (F.col("sum_short"), "INSUFFICIENT_STOCK"))))
-              .withColumn("accepted", F.col("reason").isNull())
-              .checkpoint(eager=True))
+              .withColumn("accepted", F.col("reason").isNull()), "judged")
 
     accepted = judged.where("accepted")
-    numbered = number_invoices(assign_ids(accepted, sales, "seq", "sale_id"), sales, tz) \
-        .checkpoint(eager=True)
+    numbered = materialize(
+        number_invoices(assign_ids(accepted, sales, "seq", "sale_id"), sales, tz))
     pay = whole_number(payment)
     outcome_cols = numbered.select("seq", "sale_id", "invoice_no", "total",
                                    (pay - F.col("total")).alias("change_amount"))
@@ -311,8 +312,8 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
          "FINALIZED"),
         (F.coalesce("old_unknown", F.lit(False)) | F.coalesce("new_unknown", F.lit(False)),
          "UNKNOWN_PRODUCT"))
-    reqs = reqs.withColumn("pre_reason", pre_stock).checkpoint(eager=True)
-    new_lines = new_lines.checkpoint(eager=True)
+    reqs = materialize(reqs.withColumn("pre_reason", pre_stock))
+    new_lines = materialize(new_lines)
 
     # Net demand per (seq, product): new minus old quantity; only products on
     # new lines must fit.
@@ -331,12 +332,12 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
     short = (seen.where(F.col("constrained") & (F.col("delta") > F.col("available")))
              .groupBy("seq").agg(F.lit(True).alias("short")))
 
-    judged = (reqs.join(short, "seq", "left")
+    judged = materialize(
+        reqs.join(short, "seq", "left")
               .withColumn("reason", F.coalesce(
                   "pre_reason", first_reason((F.col("short"), "INSUFFICIENT_STOCK"),
                                              (F.col("underpaid"), "UNDERPAID"))))
-              .withColumn("accepted", F.col("reason").isNull())
-              .checkpoint(eager=True))
+              .withColumn("accepted", F.col("reason").isNull()), "judged")
     pay = whole_number(payment)
     outcomes = judged.select(
         "seq", "sale_id", "accepted", "reason",

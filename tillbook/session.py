@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A union of children that share a hash partitioning reports it; after
+    # adaptive coalescing the children can disagree on the partition count,
+    # and a join on such a union then fails.  The ledger jobs join on unions
+    # of stored and new rows, so the report is switched off.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
@@ -61,3 +66,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark).rstrip('/')}/runs/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, survives lost
+    executors, and gives a plain scan whose partitioning the planner does
+    not assume anything about."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark).rstrip('/')}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

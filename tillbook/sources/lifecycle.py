@@ -9,6 +9,7 @@ from tillbook import settings
 from tillbook.functions.clock import local_date
 from tillbook.sources import schemas
 from tillbook.sources.storage import publish
+from tillbook.session import materialize
 from tillbook.sources.tables import check_stored_schema, read_table, table_path
 
 
@@ -41,12 +42,13 @@ def restore_ledger(copy: dict[str, DataFrame], out_dir: str,
                    default_name: str = settings.DEFAULT_APP_NAME,
                    default_description: str = settings.DEFAULT_APP_DESCRIPTION
                    ) -> dict[str, int]:
-    """New working tables from a copy: every table is checkpointed (fully
-    read) before anything is written, then sales get the schema backfill and
+    """New working tables from a copy: every table is first copied in full
+    to the shared folder (so the copy is completely read) before anything is
+    written, then sales get the schema backfill and
     the settings the missing default keys."""
     from tillbook.operators.masterdata import config_defaults_fill
     from tillbook.operators.quality import sales_schema_backfill
-    read = {name: copy[name].checkpoint(eager=True) for name in schemas.LEDGER_TABLES}
+    read = {name: materialize(copy[name]) for name in schemas.LEDGER_TABLES}
     read["pos_sales"] = sales_schema_backfill(read["pos_sales"])
     read["pos_config"] = config_defaults_fill(read["pos_config"], default_name,
                                               default_description)
