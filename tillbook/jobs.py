@@ -39,6 +39,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hourly_weekday_heatmap": reports.hourly_weekday_heatmap,
     "product_monthly_sales": reports.product_monthly_sales,
     "draft_sales_backlog": reports.draft_sales_backlog,
+    "payment_mix_monthly": reports.payment_mix_monthly,
+    "stock_cover_report": reports.stock_cover_report,
     "product_search": catalog.product_search,
     "product_picker": catalog.product_picker,
     "resolve_product_search": catalog.resolve_product_search,

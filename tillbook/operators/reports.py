@@ -442,3 +442,43 @@ def draft_sales_backlog(sales: DataFrame, users: DataFrame, clock: Clock) -> Dat
                                         F.min("created_at").alias("oldest_at"))
     return sales_with_cashier(agg, users).select("user_id", "cashier_name", "draft_count",
                                                  "draft_total", "oldest_at")
+
+
+def payment_mix_monthly(sales: DataFrame, tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Per local month: cash, QR and unrecorded-method sale counts and revenue,
+    and the cash and QR shares of revenue (null for a month without revenue)."""
+    method = F.col("payment_method")
+    agg = (sales.groupBy(local_month("created_at", tz).alias("month"))
+           .agg(_count_if(method == "tunai").alias("cash_count"),
+                _count_if(method == "qris").alias("qris_count"),
+                _count_if(method.isNull()).alias("unknown_count"),
+                _sum_if(method == "tunai", "total").alias("cash_revenue"),
+                _sum_if(method == "qris", "total").alias("qris_revenue"),
+                _sum_if(method.isNull(), "total").alias("unknown_revenue"),
+                _sum_if(F.lit(True), "total").alias("revenue")))
+    def share(c: str) -> Column:
+        return F.when(F.col("revenue") > 0, F.col(c) / F.col("revenue")).cast("double")
+    return agg.select("month", "cash_count", "qris_count", "unknown_count", "cash_revenue",
+                      "qris_revenue", "unknown_revenue", "revenue",
+                      share("cash_revenue").alias("cash_share"),
+                      share("qris_revenue").alias("qris_share"))
+
+
+def stock_cover_report(products: DataFrame, items: DataFrame, sales: DataFrame, clock: Clock,
+                       days: int = 30, cover_days: int = 7) -> DataFrame:
+    """Products that sold in the ``days`` local days ending with the clock's
+    day and whose stock covers fewer than ``cover_days`` days at that pace.
+    ``days_of_cover`` = stock / (units sold / days)."""
+    first = clock.today - timedelta(days=days - 1)
+    rng = clock.local_range(datetime.combine(first, time()),
+                            datetime.combine(clock.today + timedelta(days=1), time()))
+    recent = sales.where(rng.contains("created_at")).select(F.col("id").alias("sale_id"))
+    sold = (items.select("sale_id", "product_id", "qty").join(recent, "sale_id", "left_semi")
+            .groupBy("product_id").agg(F.sum("qty").alias("units")))
+    cover = (products.join(sold, products["id"] == sold["product_id"], "inner")
+             .select(products["id"].alias("product_id"), "sku", "name", "stock",
+                     F.col("units").cast("bigint").alias("units_sold"),
+                     (F.col("units") / F.lit(days)).cast("double").alias("daily_units"))
+             .withColumn("days_of_cover",
+                         (F.col("stock") / F.col("daily_units")).cast("double")))
+    return cover.where(F.col("days_of_cover") < cover_days)

@@ -185,3 +185,18 @@ def draft_sales_backlog(spark: SparkSession, data_dir: str, as_of: str = setting
     """Unfinalized sales per cashier as of the clock."""
     led = Ledger(spark, data_dir)
     return R.draft_sales_backlog(led.sales, led.users, _clock(as_of, tz))
+
+
+def payment_mix_monthly(spark: SparkSession, data_dir: str, tz: str = settings.SHOP_TIME_ZONE
+                        ) -> DataFrame:
+    """Cash, QR and unrecorded-method sales and revenue shares per local month."""
+    return R.payment_mix_monthly(Ledger(spark, data_dir).sales, tz)
+
+
+def stock_cover_report(spark: SparkSession, data_dir: str, days: int = 30, cover_days: int = 7,
+                       as_of: str = settings.REPORT_AS_OF, tz: str = settings.SHOP_TIME_ZONE
+                       ) -> DataFrame:
+    """Products selling faster than their stock covers, for reordering."""
+    led = Ledger(spark, data_dir)
+    return R.stock_cover_report(led.products, led.items, led.sales, _clock(as_of, tz), days,
+                                cover_days)
