@@ -139,6 +139,26 @@ def number_invoices(new_sales: DataFrame, sales: DataFrame,
             .drop("prefix", "base", "__day_rank"))
 
 
+def sales_digest(sales: DataFrame) -> DataFrame:
+    """The rows of ``sales`` that later numbering depends on: per invoice
+    prefix, the highest-id sale (which includes the overall highest id).
+    Posting against the digest gives the same ids and invoice numbers as
+    posting against the whole table; its size is the number of days."""
+    keyed = sales.select("id", "invoice_no",
+                         F.regexp_extract("invoice_no", r"^(.*/)", 1).alias("__prefix"))
+    last = keyed.groupBy("__prefix").agg(F.max_by(F.struct("id", "invoice_no"), "id").alias("s"))
+    return last.select(*[F.col(f"s.{c}").alias(c) if c in ("id", "invoice_no")
+                         else F.lit(None).cast(t).alias(c)
+                         for c, t in ((f.name, f.dataType) for f in schemas.SALES.fields)])
+
+
+def items_digest(items: DataFrame) -> DataFrame:
+    """One line row holding the highest line id (what new line ids continue from)."""
+    return items.agg(F.max("id").alias("id")).where(F.col("id").isNotNull()).select(
+        *[F.col(c) if c == "id" else F.lit(None).cast(t).alias(c)
+          for c, t in ((f.name, f.dataType) for f in schemas.SALE_ITEMS.fields)])
+
+
 def invoice_numbers(requests: DataFrame, sales: DataFrame,
                     tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
     reqs = distinct_requests(requests, ops=("create",)).select("seq", "created_at")

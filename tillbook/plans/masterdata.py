@@ -17,7 +17,7 @@ from tillbook.sources.tables import Ledger, read_table
 def _run(spark: SparkSession, job: str, change: LedgerChange, out_dir: str | None,
          result: str = "outcomes") -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, job)
-    publish({"outcomes": change.outcomes, **change.tables}, out_dir)
+    publish({"outcomes": change.outcomes, **change.tables}, out_dir, count=False)
     return read_published(spark, out_dir, result)
 
 

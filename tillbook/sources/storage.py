@@ -21,19 +21,21 @@ class IncompleteOutput(RuntimeError):
 
 
 def publish(tables: dict[str, DataFrame], out_dir: str,
-            partition_by: dict[str, list[str]] | None = None) -> dict[str, int]:
-    """Write each table to ``out_dir/<name>``, then the manifest with the
-    written row counts.  Returns the counts."""
+            partition_by: dict[str, list[str]] | None = None,
+            count: bool = True) -> dict[str, int | None]:
+    """Write each table to ``out_dir/<name>``, then the manifest.  With
+    ``count``, the manifest records each written table's row count (read back
+    from the written files); the counts are returned."""
     partition_by = partition_by or {}
     spark = next(iter(tables.values())).sparkSession
-    counts: dict[str, int] = {}
+    counts: dict[str, int | None] = {}
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         path = f"{out_dir.rstrip('/')}/{name}"
         writer.parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        counts[name] = spark.read.parquet(path).count() if count else None
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
     (spark.createDataFrame([(n, c, stamp) for n, c in counts.items()],
                            "table_name string, row_count bigint, written_at timestamp_ntz")

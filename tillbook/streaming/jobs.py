@@ -5,9 +5,11 @@
   batch replayed after a failure appends nothing twice and no dedup state
   has to be kept.
 * :func:`stream_post_sales` - post checkout requests micro-batch by
-  micro-batch.  Stock, id and serial high-water marks carry over through the
-  published output of earlier batches; each batch is written under its own
-  folder with a manifest, so a replayed batch is recognised and skipped.
+  micro-batch.  Each batch publishes, beside its new sales and lines, the
+  catalog stock and two small digests (the last sale per invoice day and the
+  highest line id), which is all the next batch needs; each batch is written
+  under its own folder with a manifest, so a replayed batch is recognised and
+  skipped.
 * :func:`stream_hourly_revenue` - hourly revenue and sale counts kept current
   with a watermark on the sales' local event time, emitted in update mode.
 
@@ -26,7 +28,7 @@ from pyspark.sql.window import Window
 from tillbook import settings
 from tillbook.functions.clock import local_time
 from tillbook.operators.audit import normalize_audit
-from tillbook.operators.ledger import post_checkouts
+from tillbook.operators.ledger import items_digest, post_checkouts, sales_digest
 from tillbook.session import new_run_dir
 from tillbook.sources import schemas
 from tillbook.sources.storage import MANIFEST, publish
@@ -133,21 +135,25 @@ def stream_post_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
         tag = f"{batch_id:012d}"
         if any(d.rsplit("/", 1)[-1].startswith(tag + "-") for d in done):
             return
-        sales, items, products = base.sales, base.items, base.products
-        earlier = None
         if done:
-            sales = _union([sales] + [spark.read.parquet(f"{d}/new_sales") for d in done])
-            items = _union([items] + [spark.read.parquet(f"{d}/new_sale_items") for d in done])
-            products = spark.read.parquet(f"{done[-1]}/pos_products")
+            last = done[-1]
+            sales = spark.read.parquet(f"{last}/sales_digest")
+            items = spark.read.parquet(f"{last}/items_digest")
+            products = spark.read.parquet(f"{last}/pos_products")
             earlier = _union([spark.read.parquet(f"{d}/outcomes").select("seq") for d in done])
-        if earlier is not None:
             batch = batch.join(earlier, "seq", "left_anti")
+        else:
+            sales, items = sales_digest(base.sales), items_digest(base.items)
+            products = base.products
         change = post_checkouts(batch, products, sales, base.users, items, tz)
+        new_sales, new_items = change.tables["new_sales"], change.tables["new_sale_items"]
         publish({"outcomes": change.outcomes,
-                 "new_sales": change.tables["new_sales"],
-                 "new_sale_items": change.tables["new_sale_items"],
-                 "pos_products": change.tables["pos_products"]},
-                f"{out_dir.rstrip('/')}/batches/{tag}-{uuid.uuid4().hex}")
+                 "new_sales": new_sales,
+                 "new_sale_items": new_items,
+                 "pos_products": change.tables["pos_products"],
+                 "sales_digest": sales_digest(sales.unionByName(new_sales)),
+                 "items_digest": items_digest(items.unionByName(new_items))},
+                f"{out_dir.rstrip('/')}/batches/{tag}-{uuid.uuid4().hex}", count=False)
 
     query = (requests.writeStream.foreachBatch(post)
              .option("checkpointLocation", checkpoint_dir)
