@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import settings
-from tillbook.functions.text import (blank_to_null, non_negative_whole, normalize_method,
-                                     role_of, unicode_trim)
+from tillbook.functions.text import non_negative_whole, normalize_method, role_of, unicode_trim
 from tillbook.sources.tables import distinct_requests
 
 
@@ -100,7 +99,3 @@ def validate_users(account_requests: DataFrame) -> DataFrame:
     return reqs.select("seq", F.col("clean_username").alias("username"),
                        F.col("clean_role").alias("role"), reason.alias("reason"))
 
-
-__all__ = ["blank_to_null", "first_reason", "checkout_checks", "validate_checkouts",
-           "clean_product_fields", "product_field_reason", "validate_products",
-           "clean_user_fields", "user_missing_field", "validate_users", "has_invalid_line"]
