@@ -108,3 +108,13 @@ def test_audit_limit_and_history_filter_rules():
     assert (day.start.isoformat(), day.end.isoformat()) == ("2025-11-19T17:00:00",
                                                             "2025-11-20T17:00:00")
     assert not math.isnan(0.0)
+
+
+def test_newest_distinct_ids_with_heavy_copies(spark):
+    from tillbook.operators.audit import newest_distinct_ids
+    # The highest id is delivered 500 times, as a hot group of copies would be.
+    rows = [(1000,)] * 500 + [(i,) for i in range(1, 1000, 3)] + [(998,), (998,)]
+    df = spark.createDataFrame(rows, "id bigint")
+    got = [r["id"] for r in newest_distinct_ids(df, 5).collect()]
+    assert got == sorted({r[0] for r in rows}, reverse=True)[:5]
+    assert len(newest_distinct_ids(df, 10_000).collect()) == len({r[0] for r in rows})

@@ -52,12 +52,33 @@ def audit_limit(limit) -> int:
     return min(int(value), settings.AUDIT_PAGE_MAX)
 
 
+def newest_distinct_ids(events: DataFrame, n: int) -> DataFrame:
+    """The ``n`` highest distinct ids (fewer if the table has fewer).
+
+    Copies share an id, so the page cannot simply take the top rows.
+    Instead of deduplicating every id, only ids above a threshold are
+    deduplicated; the window below the highest id starts at ``2 n`` and
+    widens fourfold until it holds ``n`` distinct ids or the whole table.
+    Each step is a range filter that Parquet statistics can prune."""
+    bounds = events.agg(F.max("id").alias("hi"), F.min("id").alias("lo")).first()
+    if bounds["hi"] is None:
+        return events.select("id").where(F.lit(False))
+    hi, lo = bounds["hi"], bounds["lo"]
+    width = 2 * n
+    while True:
+        floor = hi - width
+        ids = events.where(F.col("id") > floor).select("id").distinct()
+        if floor < lo or ids.count() >= n:
+            return ids.orderBy(F.col("id").desc()).limit(n)
+        width *= 4
+
+
 def audit_tail(events: DataFrame, limit=settings.AUDIT_PAGE_DEFAULT) -> DataFrame:
-    """Newest events by id, as stored.  Only the id column is deduplicated
-    across the table; full rows are fetched for the page's ids alone (at most
-    the page maximum, so that side is bounded)."""
+    """Newest events by id, as stored; copies of an id count once.  Full rows
+    are fetched for the page's ids alone (at most the page maximum, so that
+    side is bounded for the broadcast)."""
     n = audit_limit(limit)
-    top_ids = events.select("id").distinct().orderBy(F.col("id").desc()).limit(n)
+    top_ids = newest_distinct_ids(events.select("id"), n)
     page = events.join(F.broadcast(top_ids), "id", "left_semi").dropDuplicates(["id"])
     return consecutive_rank(page.withColumn("__neg", -F.col("id")), "__neg", "position") \
         .select(F.col("position").cast("int").alias("position"), *AUDIT_COLUMNS)
