@@ -1,7 +1,8 @@
 """Structured Streaming versions of the jobs whose input arrives continuously.
 
 * :func:`stream_audit_append` - normalize audit events and append them to the
-  audit table.  Each micro-batch drops ids the target already holds, so a
+  audit table, partitioned by local event date.  Each micro-batch drops ids
+  that the target's partitions for the batch's dates already hold, so a
   batch replayed after a failure appends nothing twice and no dedup state
   has to be kept.
 * :func:`stream_post_sales` - post checkout requests micro-batch by
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillbook import settings
-from tillbook.functions.clock import local_time
+from tillbook.functions.clock import local_date, local_time
 from tillbook.operators.audit import normalize_audit
 from tillbook.operators.ledger import items_digest, post_checkouts, sales_digest
 from tillbook.session import new_run_dir
@@ -61,9 +62,10 @@ def _exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 def stream_audit_append(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         checkpoint_dir: str | None = None, source: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append normalized audit events to ``out_dir/pos_audit_logs``; returns
-    the appended table."""
+                        max_files_per_trigger: int | None = None,
+                        tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Append normalized audit events to ``out_dir/pos_audit_logs``
+    (partitioned by the events' local date); returns the appended table."""
     out_dir, checkpoint_dir = _folders(spark, "stream_audit", out_dir, checkpoint_dir)
     target = f"{out_dir.rstrip('/')}/pos_audit_logs"
     source = source or stream_source(data_dir, "pos_audit_logs")
@@ -73,18 +75,24 @@ def stream_audit_append(spark: SparkSession, data_dir: str, out_dir: str | None
     events = reader.parquet(source)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        fresh = normalize_audit(batch)
-        stored = _exists(spark, target, "id bigint")
+        fresh = normalize_audit(batch).withColumn("event_date", local_date("created_at", tz))
+        stored = _exists(spark, target, "id bigint, event_date date")
         if stored is not None:
-            fresh = fresh.join(stored.select("id"), "id", "left_anti")
-        fresh.write.mode("append").parquet(target)
+            # Copies share created_at, hence the date: only the batch's dates
+            # of the stored table can hold an id of this batch.
+            dates = [r["event_date"] for r in fresh.select("event_date").distinct().collect()]
+            seen = stored.where(F.col("event_date").isin(dates)).select("event_date", "id")
+            fresh = fresh.join(seen, ["event_date", "id"], "left_anti")
+        fresh.write.mode("append").partitionBy("event_date").parquet(target)
 
     query = (events.writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     result = _exists(spark, target, schemas.AUDIT_LOGS)
-    return result if result is not None else spark.createDataFrame([], schemas.AUDIT_LOGS)
+    if result is None:
+        return spark.createDataFrame([], schemas.AUDIT_LOGS)
+    return result.select(*schemas.AUDIT_LOGS.fieldNames())
 
 
 # ---------------------------------------------------------------- post sales
