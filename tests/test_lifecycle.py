@@ -91,3 +91,17 @@ def test_export_writes_the_report_file(spark, scratch_dir):
     assert written.count() == rows.count() == read_table(spark, path, "pos_sales").count()
     assert written.columns == ["no", "invoice", "cashier", "method", "total", "payment", "change",
                                "status", "time"]
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_formats_round_trip(spark, scratch_dir, fmt):
+    from tillbook.operators.reports import sales_summary
+    from tillbook.sources.tables import Ledger, write_table
+    path = data_dir("odd")
+    folder = os.path.join(scratch_dir, fmt)
+    for name in schemas.LEDGER_TABLES:
+        write_table(read_table(spark, path, name), folder, name, fmt)
+    for name in schemas.LEDGER_TABLES:
+        _same(read_table(spark, folder, name, fmt=fmt), read_table(spark, path, name))
+    assert sales_summary(Ledger(spark, folder, fmt).sales).first() == \
+        sales_summary(read_table(spark, path, "pos_sales")).first()

@@ -1,8 +1,10 @@
 """Reading the ledger with its declared schemas.
 
-A data folder holds one Parquet table per name (``<folder>/<name>.parquet``).
-Reads always pass the declared schema, so Parquet footers are not used to
-infer types and column pruning / filter pushdown reach the scan.
+A data folder holds one table per name: ``<folder>/<name>.parquet`` by
+default, or ``<name>.csv`` / ``<name>.json`` (a file or a folder of parts)
+for exports from other systems.  Reads always pass the declared schema, so
+nothing is inferred, and for Parquet column pruning and filter pushdown
+reach the scan.
 """
 
 from __future__ import annotations
@@ -16,15 +18,59 @@ from pyspark.sql import types as T
 from tillbook.sources import schemas
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+FORMATS = ("parquet", "csv", "json")
+
+# Text layout of timestamps in CSV and JSON tables (zone-less UTC).
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+# CSV layout: a header row, values kept exactly (padding included), quoted
+# values may span lines, \N marks null so that an empty field stays an empty
+# string.
+CSV_OPTIONS = {
+    "nullValue": "\\N",
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "escape": '"',
+    "timestampNTZFormat": TEXT_TIMESTAMP_FORMAT,
+}
+
+
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+               schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    CSV tables have a header row; CSV cannot hold the nested basket column,
+    so request tables with baskets are read from Parquet or JSON."""
     schema = schema or schemas.ALL_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown table format {fmt!r}; use one of {FORMATS}")
+    reader = spark.read.schema(schema)
+    path = table_path(data_dir, name, fmt)
+    if fmt == "csv":
+        return reader.options(mode="FAILFAST", **CSV_OPTIONS).csv(path)
+    if fmt == "json":
+        return (reader.option("mode", "FAILFAST")
+                .option("timestampNTZFormat", TEXT_TIMESTAMP_FORMAT).json(path))
+    return reader.parquet(path)
+
+
+def write_table(df: DataFrame, data_dir: str, name: str, fmt: str = "parquet") -> None:
+    """Write ``df`` as table ``name`` of ``data_dir`` in ``fmt``; never overwrites."""
+    writer = df.write.mode("errorifexists")
+    path = table_path(data_dir, name, fmt)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).csv(path)
+    elif fmt == "json":
+        writer.option("timestampNTZFormat", TEXT_TIMESTAMP_FORMAT).json(path)
+    else:
+        writer.parquet(path)
 
 
 class SchemaMismatch(ValueError):
@@ -52,11 +98,12 @@ class Ledger:
 
     spark: SparkSession
     data_dir: str
+    fmt: str = "parquet"
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = read_table(self.spark, self.data_dir, name, fmt=self.fmt)
         return self._cache[name]
 
     @property
