@@ -13,7 +13,7 @@ from tillbook.sources.lifecycle import seed_if_empty
 from tillbook.sources.storage import IncompleteOutput, read_manifest, read_published
 from tillbook.sources.tables import SchemaMismatch, read_table
 
-from conftest import data_dir
+from support import data_dir
 
 
 def _same(a, b):

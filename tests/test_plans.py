@@ -5,7 +5,7 @@ import pytest
 
 from tillbook.plans import catalog, reports
 
-from conftest import data_dir
+from support import data_dir
 
 
 def _plan(df) -> str:

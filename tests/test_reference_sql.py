@@ -5,7 +5,7 @@ import pytest
 from tillbook.jobs import JOBS
 from tillbook.plans import reference_sql, reference_sql_names
 
-from conftest import assert_same_rows, data_dir
+from support import assert_same_rows, data_dir
 
 NAMES = [n for n in reference_sql_names() if n in JOBS]
 

@@ -12,7 +12,7 @@ from tillbook.plans import ledger as batch_ledger
 from tillbook.sources.tables import read_table
 from tillbook.streaming import jobs as S
 
-from conftest import data_dir
+from support import data_dir
 
 
 def split_table(src: str, dest: str, order: str, parts: int, repeat_last: bool = True) -> None:

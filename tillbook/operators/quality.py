@@ -3,8 +3,8 @@ backfill and per-role permissions.
 
 Parquet cannot enforce NOT NULL, CHECK, UNIQUE or foreign keys, so the ledger's
 declared rules are evaluated as jobs.  Row-level rules run in one scan per
-table; uniqueness uses a map-side combinable min/max per key; foreign keys are
-anti-joins.
+table; uniqueness first counts keys and compares whole rows only for keys
+seen twice; foreign keys are anti-joins.
 """
 
 from __future__ import annotations
@@ -69,14 +69,21 @@ def _row_rules(table: str, df: DataFrame) -> DataFrame:
 
 
 def _unique_rules(table: str, df: DataFrame) -> DataFrame:
-    """Rows whose unique column value is shared with a different row."""
+    """Rows whose unique column value is shared with a different row.
+
+    Two phases, both exact: count rows per value (only the value moves, and
+    counts combine map-side), then compare whole rows only for values that
+    occur more than once, so exact copies are not reported."""
     whole = F.struct(*[F.col(c) for c in df.columns])
     out = None
     for col in UNIQUE_COLUMNS[table]:
-        clashing = (df.where(F.col(col).isNotNull())
-                    .groupBy(col).agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"))
+        repeated = (df.where(F.col(col).isNotNull()).groupBy(col).count()
+                    .where(F.col("count") > 1).select(col))
+        candidates = df.join(repeated, col, "left_semi")
+        clashing = (candidates.groupBy(col)
+                    .agg(F.min(whole).alias("lo"), F.max(whole).alias("hi"))
                     .where(F.col("lo") != F.col("hi")).select(col))
-        found = (df.join(clashing, col, "left_semi")
+        found = (candidates.join(clashing, col, "left_semi")
                  .select(F.lit(table).alias("table_name"), _row_id(table).alias("row_id"),
                          F.lit(f"UNIQUE:{col}").alias("rule")))
         out = found if out is None else out.unionByName(found)

@@ -21,14 +21,19 @@ def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str,
                   tz: str = settings.SHOP_TIME_ZONE) -> dict[str, int]:
     """Check each stored table against its declared schema (a missing or
     differently typed column fails the job), read it with that schema and
-    store it under ``out_dir``; sales are partitioned by local date so date
-    filters prune whole folders."""
+    store it under ``out_dir``; sales are partitioned by local date (sorted by
+    time inside each date) so date filters prune whole folders."""
     tables = {}
     for name, schema in schemas.LEDGER_TABLES.items():
         check_stored_schema(spark, table_path(data_dir, name), schema)
         tables[name] = read_table(spark, data_dir, name)
-    tables["pos_sales"] = tables["pos_sales"].withColumn(
-        "local_date", local_date("created_at", tz))
+    # Partition by local date, and keep each date's rows in time order so
+    # row-group statistics let time-range filters skip data inside a date.
+    # Range partitioning on (date, time) spreads a busy date over several
+    # writers instead of one.
+    sales = tables["pos_sales"].withColumn("local_date", local_date("created_at", tz))
+    tables["pos_sales"] = (sales.repartitionByRange("local_date", "created_at")
+                           .sortWithinPartitions("local_date", "created_at"))
     return publish(tables, out_dir, partition_by={"pos_sales": ["local_date"]})
 
 
