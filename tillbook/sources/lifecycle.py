@@ -61,10 +61,10 @@ def restore_ledger(copy: dict[str, DataFrame], out_dir: str,
 
 
 def seed_if_empty(table: DataFrame, seed: DataFrame) -> DataFrame:
-    """``table`` unchanged when it has any row, else ``seed``.  The test
-    reads at most one row of ``table``; no count of it is taken."""
-    probe = table.limit(1).select(F.lit(True).alias("__any"))
-    return table.unionByName(seed.join(probe, how="left_anti", on=F.lit(True)))
+    """``table`` unchanged when it has any row, else ``seed``.  The test is
+    an uncorrelated EXISTS over at most one row of ``table`` (no columns
+    read, no count taken, no join)."""
+    return table.unionByName(seed.where(~table.select(F.lit(1)).limit(1).exists()))
 
 
 def table_row_counts(tables: dict[str, DataFrame], sku_prefix: str = "BRG-") -> DataFrame:
