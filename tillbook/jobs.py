@@ -41,6 +41,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "draft_sales_backlog": reports.draft_sales_backlog,
     "payment_mix_monthly": reports.payment_mix_monthly,
     "stock_cover_report": reports.stock_cover_report,
+    "cashier_shift_summary": reports.cashier_shift_summary,
+    "voided_sales_still_present": accounts.voided_sales_still_present,
     "product_search": catalog.product_search,
     "product_picker": catalog.product_picker,
     "resolve_product_search": catalog.resolve_product_search,

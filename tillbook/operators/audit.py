@@ -157,3 +157,19 @@ def change_events(changes: list[DataFrame], users: DataFrame, audit: DataFrame)
         "action", "entity", F.col("entity_id").cast("string").alias("entity_id"), "details",
         "created_at")
     return normalize_audit(rows, dedupe=False)
+
+
+def voided_sales_still_present(events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Audit events recording a deleted sale (``DELETE_SALE`` on ``sales``)
+    whose sale id is still in the sales table: a void the ledger does not
+    reflect.  Events are normalized first; entity ids that are not whole
+    numbers cannot name a sale and are skipped."""
+    deleted = (normalize_audit(events)
+               .where((F.col("action") == "DELETE_SALE") & (F.col("entity") == "sales"))
+               .select(F.col("id").alias("event_id"),
+                       unicode_trim("entity_id").try_cast("bigint").alias("sale_id"),
+                       F.col("created_at").alias("deleted_at"), "username"))
+    present = sales.select(F.col("id").alias("sale_id"), "invoice_no")
+    return (deleted.where(F.col("sale_id").isNotNull())
+            .join(present, "sale_id", "inner")
+            .select("event_id", "sale_id", "invoice_no", "deleted_at", "username"))

@@ -482,3 +482,19 @@ def stock_cover_report(products: DataFrame, items: DataFrame, sales: DataFrame,
              .withColumn("days_of_cover",
                          (F.col("stock") / F.col("daily_units")).cast("double")))
     return cover.where(F.col("days_of_cover") < cover_days)
+
+
+def cashier_shift_summary(sales: DataFrame, users: DataFrame,
+                          tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Per cashier and local day: first and last sale time (UTC, as stored),
+    sales, revenue and drafts left unfinalized.  Sales without a cashier form
+    their own group."""
+    draft = F.col("is_finalized") == F.lit(False)
+    agg = (sales.groupBy("user_id", local_date("created_at", tz).alias("local_date"))
+           .agg(F.min("created_at").alias("first_sale_at"), F.max("created_at").alias("last_sale_at"),
+                F.count(F.lit(1)).cast("bigint").alias("sale_count"),
+                _sum_if(F.lit(True), "total").alias("revenue"),
+                _count_if(draft).alias("open_drafts")))
+    return sales_with_cashier(agg, users).select(
+        "user_id", "local_date", "cashier_name", "first_sale_at", "last_sale_at", "sale_count",
+        "revenue", "open_drafts")

@@ -200,3 +200,10 @@ def stock_cover_report(spark: SparkSession, data_dir: str, days: int = 30, cover
     led = Ledger(spark, data_dir)
     return R.stock_cover_report(led.products, led.items, led.sales, _clock(as_of, tz), days,
                                 cover_days)
+
+
+def cashier_shift_summary(spark: SparkSession, data_dir: str,
+                          tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """First and last sale, sales, revenue and open drafts per cashier and day."""
+    led = Ledger(spark, data_dir)
+    return R.cashier_shift_summary(led.sales, led.users, tz)
