@@ -238,7 +238,7 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                   .groupBy("seq").agg(F.min_by("code", "position").alias("line_reason")))
     any_short = short.groupBy("seq").agg(F.lit(True).alias("sum_short"))
 
-    judged = materialize(
+    ruled = materialize(
         reqs.join(baskets.select("seq", "total", "underpaid", "user_known"), "seq", "left")
               .join(line_check, "seq", "left")
               .join(any_short, "seq", "left")
@@ -247,15 +247,15 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                   first_reason((F.col("underpaid"), "UNDERPAID"),
                                (~F.col("user_known"), "UNKNOWN_USER"),
                                (F.col("sum_short"), "INSUFFICIENT_STOCK"))))
-              .withColumn("accepted", F.col("reason").isNull()), "judged")
+              .withColumn("accepted", F.col("reason").isNull()), "ruled")
 
-    accepted = judged.where("accepted")
+    accepted = ruled.where("accepted")
     numbered = materialize(
         number_invoices(assign_ids(accepted, sales, "seq", "sale_id"), sales, tz))
     pay = whole_number(payment)
     outcome_cols = numbered.select("seq", "sale_id", "invoice_no", "total",
                                    (pay - F.col("total")).alias("change_amount"))
-    outcomes = (judged.select("seq", "accepted", "reason")
+    outcomes = (ruled.select("seq", "accepted", "reason")
                 .join(outcome_cols, "seq", "left")
                 .select("seq", "accepted", "reason", "sale_id", "invoice_no", "total",
                         "change_amount"))
@@ -352,19 +352,19 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
     short = (seen.where(F.col("constrained") & (F.col("delta") > F.col("available")))
              .groupBy("seq").agg(F.lit(True).alias("short")))
 
-    judged = materialize(
+    ruled = materialize(
         reqs.join(short, "seq", "left")
               .withColumn("reason", F.coalesce(
                   "pre_reason", first_reason((F.col("short"), "INSUFFICIENT_STOCK"),
                                              (F.col("underpaid"), "UNDERPAID"))))
-              .withColumn("accepted", F.col("reason").isNull()), "judged")
+              .withColumn("accepted", F.col("reason").isNull()), "ruled")
     pay = whole_number(payment)
-    outcomes = judged.select(
+    outcomes = ruled.select(
         "seq", "sale_id", "accepted", "reason",
         F.when(F.col("accepted"), F.col("total")).alias("total"),
         F.when(F.col("accepted"), pay - F.col("total")).alias("change_amount"))
 
-    acc = judged.where("accepted").select("seq", "sale_id", "total",
+    acc = ruled.where("accepted").select("seq", "sale_id", "total",
                                           pay.alias("new_payment"), "method")
     rewritten = (sales.join(acc.select(F.col("sale_id").alias("id"), "total", "new_payment",
                                        "method").withColumnRenamed("total", "new_total"),
@@ -397,18 +397,18 @@ def finalize_sales(requests: DataFrame, sales: DataFrame) -> LedgerChange:
     """Finalize requests: INVALID_ID, NOT_FOUND, else accepted (repeats too)."""
     reqs = distinct_requests(requests, ops=("finalize",))
     ids = sales.select(F.col("id").alias("sale_id"), F.lit(True).alias("found")).distinct()
-    judged = (reqs.join(ids, "sale_id", "left")
+    ruled = (reqs.join(ids, "sale_id", "left")
               .withColumn("reason", first_reason(
                   (F.col("sale_id").isNull() | (F.col("sale_id") <= 0), "INVALID_ID"),
                   (F.col("found").isNull(), "NOT_FOUND")))
               .select("seq", "sale_id", F.col("reason").isNull().alias("accepted"), "reason"))
-    done = judged.where("accepted").select(F.col("sale_id").alias("id")).distinct() \
+    done = ruled.where("accepted").select(F.col("sale_id").alias("id")).distinct() \
         .withColumn("__final", F.lit(True))
     updated = (sales.join(done, "id", "left")
                .withColumn("is_finalized", F.when(F.col("__final"), F.lit(True))
                            .otherwise(F.col("is_finalized")))
                .select(*schemas.SALES.fieldNames()))
-    return LedgerChange(judged, {"pos_sales": updated})
+    return LedgerChange(ruled, {"pos_sales": updated})
 
 
 def _voidable(requests: DataFrame, sales: DataFrame, items: DataFrame,
@@ -442,12 +442,12 @@ def void_sales(requests: DataFrame, sales: DataFrame, items: DataFrame,
                products: DataFrame) -> LedgerChange:
     """Admin voids: the sale and its lines are deleted (final or not) and
     their quantities return to stock, once per sale."""
-    judged = _voidable(requests, sales, items, products).withColumn(
+    ruled = _voidable(requests, sales, items, products).withColumn(
         "accepted", F.col("reason").isNull())
-    outcomes = judged.select("seq", "sale_id", "accepted", "reason",
+    outcomes = ruled.select("seq", "sale_id", "accepted", "reason",
                              F.when(F.col("accepted"), F.coalesce("units", F.lit(0)))
                              .cast("bigint").alias("returned_units"))
-    gone = judged.where("accepted").select("sale_id")
+    gone = ruled.where("accepted").select("sale_id")
     returned = (items.join(gone, "sale_id", "left_semi")
                 .select("product_id", (-F.col("qty")).alias("taken")))
     return LedgerChange(outcomes, {

@@ -44,10 +44,10 @@ def create_products(requests: DataFrame, products: DataFrame) -> LedgerChange:
             .join(taken, "clean_sku", "left"))
     reqs = _first_flag(reqs, "clean_sku",
                        F.col("field_reason").isNull() & F.col("taken").isNull(), "wins")
-    judged = reqs.withColumn("reason", F.coalesce(
+    ruled = reqs.withColumn("reason", F.coalesce(
         "field_reason", F.when(~F.col("wins"), F.lit("DUPLICATE_KEY"))))
-    accepted = assign_ids(judged.where(F.col("reason").isNull()), products, "seq", "product_id")
-    outcomes = (judged.join(accepted.select("seq", "product_id"), "seq", "left")
+    accepted = assign_ids(ruled.where(F.col("reason").isNull()), products, "seq", "product_id")
+    outcomes = (ruled.join(accepted.select("seq", "product_id"), "seq", "left")
                 .select("seq", F.col("reason").isNull().alias("accepted"), "reason", "product_id",
                         *[F.when(F.col("reason").isNull(), F.col(f"clean_{c}")).alias(c)
                           for c in ("sku", "name", "price", "stock")]))
@@ -81,12 +81,12 @@ def update_products(requests: DataFrame, products: DataFrame) -> LedgerChange:
                        (F.col("owned"), "DUPLICATE_KEY"))
     reqs = reqs.withColumn("pre", pre)
     reqs = _first_flag(reqs, "clean_sku", F.col("pre").isNull(), "claims")
-    judged = reqs.withColumn("reason", F.when(F.col("pre") == "FIELD", F.col("field_reason"))
+    ruled = reqs.withColumn("reason", F.when(F.col("pre") == "FIELD", F.col("field_reason"))
                              .otherwise(F.coalesce("pre", F.when(~F.col("claims"),
                                                                  F.lit("DUPLICATE_KEY")))))
-    outcomes = judged.select("seq", F.col("id").alias("product_id"),
+    outcomes = ruled.select("seq", F.col("id").alias("product_id"),
                              F.col("reason").isNull().alias("accepted"), "reason")
-    changes = judged.where(F.col("reason").isNull()).select(
+    changes = ruled.where(F.col("reason").isNull()).select(
         "id", F.col("clean_sku").alias("new_sku"), F.col("clean_name").alias("new_name"),
         F.col("clean_price").alias("new_price"), F.col("clean_stock").alias("new_stock"))
     updated = (products.join(changes, "id", "left")
@@ -103,12 +103,12 @@ def delete_products(requests: DataFrame, products: DataFrame, items: DataFrame)
     ids = products.select("id", F.lit(True).alias("found"))
     reqs = reqs.join(used, "id", "left").join(ids, "id", "left")
     reqs = _first_flag(reqs, "id", ~_bad_id() & F.col("used").isNull() & F.col("found"), "first")
-    judged = reqs.withColumn("reason", first_reason(
+    ruled = reqs.withColumn("reason", first_reason(
         (_bad_id(), "INVALID_ID"), (F.col("used"), "IN_USE"),
         (F.col("found").isNull() | ~F.col("first"), "NOT_FOUND")))
-    outcomes = judged.select("seq", F.col("id").alias("product_id"),
+    outcomes = ruled.select("seq", F.col("id").alias("product_id"),
                              F.col("reason").isNull().alias("accepted"), "reason")
-    gone = judged.where(F.col("reason").isNull()).select("id")
+    gone = ruled.where(F.col("reason").isNull()).select("id")
     return LedgerChange(outcomes, {"pos_products": products.join(gone, "id", "left_anti")})
 
 
@@ -126,10 +126,10 @@ def create_users(requests: DataFrame, users: DataFrame) -> LedgerChange:
             .join(taken, "clean_username", "left"))
     reqs = _first_flag(reqs, "clean_username",
                        F.col("field_reason").isNull() & F.col("taken").isNull(), "wins")
-    judged = reqs.withColumn("reason", F.coalesce(
+    ruled = reqs.withColumn("reason", F.coalesce(
         "field_reason", F.when(~F.col("wins"), F.lit("DUPLICATE_KEY"))))
-    accepted = assign_ids(judged.where(F.col("reason").isNull()), users, "seq", "user_id")
-    outcomes = (judged.join(accepted.select("seq", "user_id"), "seq", "left")
+    accepted = assign_ids(ruled.where(F.col("reason").isNull()), users, "seq", "user_id")
+    outcomes = (ruled.join(accepted.select("seq", "user_id"), "seq", "left")
                 .select("seq", F.col("reason").isNull().alias("accepted"), "reason", "user_id",
                         F.when(F.col("reason").isNull(), F.col("clean_username")).alias("username"),
                         F.when(F.col("reason").isNull(), F.col("clean_role")).alias("role")))
@@ -160,14 +160,14 @@ def update_users(requests: DataFrame, users: DataFrame) -> LedgerChange:
                        (F.col("owned"), "DUPLICATE_KEY"))
     reqs = reqs.withColumn("pre", pre)
     reqs = _first_flag(reqs, "clean_username", F.col("pre").isNull(), "claims")
-    judged = reqs.withColumn("reason", F.coalesce(
+    ruled = reqs.withColumn("reason", F.coalesce(
         "pre", F.when(~F.col("claims"), F.lit("DUPLICATE_KEY"))))
     new_password = F.col("password").isNotNull() & (F.col("password") != "")
-    outcomes = judged.select("seq", F.col("id").alias("user_id"),
+    outcomes = ruled.select("seq", F.col("id").alias("user_id"),
                              F.col("reason").isNull().alias("accepted"), "reason",
                              F.when(F.col("reason").isNull(), new_password)
                              .alias("password_changed"))
-    changes = judged.where(F.col("reason").isNull()).select(
+    changes = ruled.where(F.col("reason").isNull()).select(
         "id", F.col("clean_username").alias("new_username"), F.col("clean_role").alias("new_role"),
         F.when(new_password, F.col("password")).alias("new_password"))
     updated = (users.join(changes, "id", "left")
@@ -193,13 +193,13 @@ def delete_users(requests: DataFrame, users: DataFrame, sales: DataFrame,
     eligible = ~_bad_id() & ~F.coalesce(self_delete, F.lit(False)) & ~protected & F.col("found")
     reqs = _first_flag(reqs, "id", eligible, "first")
     in_use = F.coalesce(F.col("used"), F.lit(False))
-    judged = reqs.withColumn("reason", first_reason(
+    ruled = reqs.withColumn("reason", first_reason(
         (_bad_id(), "INVALID_ID"), (self_delete, "SELF_DELETE"), (protected, "PROTECTED_USER"),
         (F.col("found").isNull(), "NOT_FOUND"), (~F.col("first") & ~in_use, "NOT_FOUND"),
         (in_use, "IN_USE")))
-    outcomes = judged.select("seq", F.col("id").alias("user_id"),
+    outcomes = ruled.select("seq", F.col("id").alias("user_id"),
                              F.col("reason").isNull().alias("accepted"), "reason")
-    gone = judged.where(F.col("reason").isNull()).select("id")
+    gone = ruled.where(F.col("reason").isNull()).select("id")
     return LedgerChange(outcomes, {"pos_users": users.join(gone, "id", "left_anti")})
 
 
@@ -226,12 +226,12 @@ def upsert_config(requests: DataFrame, config: DataFrame) -> LedgerChange:
         unicode_trim("app_description").alias("description"))
     blank = (F.col("name").isNull() | (F.col("name") == "") | F.col("description").isNull()
              | (F.col("description") == ""))
-    judged = reqs.withColumn("reason", F.when(blank, F.lit("MISSING_FIELD")))
-    last = (judged.where(F.col("reason").isNull())
+    ruled = reqs.withColumn("reason", F.when(blank, F.lit("MISSING_FIELD")))
+    last = (ruled.where(F.col("reason").isNull())
             .agg(F.max_by(F.struct("name", "description"), "seq").alias("v")))
     pairs = last.where(F.col("v").isNotNull()).select(F.inline(F.array(
         F.struct(F.lit("app_name").alias("key"), F.col("v.name").alias("value")),
         F.struct(F.lit("app_description").alias("key"), F.col("v.description").alias("value")))))
     updated = config.join(pairs.select("key"), "key", "left_anti").unionByName(pairs)
-    outcomes = judged.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
+    outcomes = ruled.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     return LedgerChange(outcomes, {"pos_config": updated})
