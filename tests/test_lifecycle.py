@@ -64,7 +64,7 @@ def test_ingest_stores_sales_by_local_date(spark, scratch_dir):
     counts = {r["table_name"]: r["row_count"] for r in
               lifecycle.ingest_ledger_tables(spark, path, out).collect()}
     assert counts["pos_sales"] == read_table(spark, path, "pos_sales").count()
-    assert any(p.startswith("local_date=") for p in os.listdir(f"{out}/pos_sales"))
+    assert any(p.startswith("local_date=") for p in os.listdir(f"{out}/pos_sales.parquet"))
 
 
 def test_unfinished_output_is_not_read(spark, scratch_dir):
@@ -105,3 +105,25 @@ def test_text_formats_round_trip(spark, scratch_dir, fmt):
         _same(read_table(spark, folder, name, fmt=fmt), read_table(spark, path, name))
     assert sales_summary(Ledger(spark, folder, fmt).sales).first() == \
         sales_summary(read_table(spark, path, "pos_sales")).first()
+
+
+def test_reports_prune_the_ingested_date_partitions(spark, scratch_dir):
+    from support import assert_same_rows
+    from tillbook.plans import ledger, reference_sql, reports
+    path = data_dir("sf0.01")
+    out = os.path.join(scratch_dir, "ingested")
+    lifecycle.ingest_ledger_tables(spark, path, out)
+    for job in ("best_sellers", "kpi_units_sold", "trend_daily", "sales_history_filter",
+                "draft_sales_backlog", "dashboard", "period_sales_filter"):
+        assert_same_rows(getattr(reports, job)(spark, out), path, reference_sql(job))
+    plan = reports.best_sellers(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(local_date" in plan
+    from tillbook.operators.ledger import post_checkouts
+    from tillbook.sources.tables import Ledger
+    requests = read_table(spark, path, "sale_requests")
+    stored, original = Ledger(spark, out), Ledger(spark, path)
+    posted = post_checkouts(requests, stored.products, stored.sales, stored.users, stored.items)
+    baseline = ledger.post_checkouts(spark, path, os.path.join(scratch_dir, "post_base"))
+    assert sorted(map(tuple, posted.outcomes.collect())) == \
+        sorted(map(tuple, baseline.collect()))
+    assert posted.tables["pos_sales"].columns == original.sales.columns

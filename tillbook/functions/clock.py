@@ -139,6 +139,29 @@ class Clock:
         return UtcRange(None, self.to_utc(self.as_of) + timedelta(microseconds=1))
 
 
+PARTITION_DATE = "local_date"
+
+
+def in_range(df, rng: UtcRange, tz: str = settings.SHOP_TIME_ZONE, ts: str = "created_at"):
+    """Rows of ``df`` whose ``ts`` lies in ``rng``.
+
+    The filter is a plain range on ``ts`` (pushed to the Parquet scan).  When
+    the table is stored partitioned by local date (a ``local_date`` column),
+    the local dates the range can touch are added as a partition filter, so
+    whole date folders are skipped."""
+    out = df.where(rng.contains(ts))
+    if PARTITION_DATE not in df.columns:
+        return out
+    zone = ZoneInfo(tz)
+    if rng.start is not None:
+        first = rng.start.replace(tzinfo=_UTC).astimezone(zone).date()
+        out = out.where(F.col(PARTITION_DATE) >= F.lit(first))
+    if rng.end is not None:
+        last = (rng.end - timedelta(microseconds=1)).replace(tzinfo=_UTC).astimezone(zone).date()
+        out = out.where(F.col(PARTITION_DATE) <= F.lit(last))
+    return out
+
+
 def normalize_mode(mode: str | None, default: str = settings.DEFAULT_REPORT_MODE) -> str:
     return mode if mode in settings.REPORT_MODES else default
 

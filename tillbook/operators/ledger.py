@@ -207,6 +207,7 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
     UNDERPAID, UNKNOWN_USER and INSUFFICIENT_STOCK for a product's lines
     together.  Accepted sales are appended as drafts with their lines
     (unmerged, name and price copied) and stock goes down."""
+    sales = sales.select(*schemas.SALES.fieldNames())
     reqs = materialize(checkout_checks(distinct_requests(requests, ops=("create",))))
     valid = reqs.where(F.col("reason").isNull())
     lines = materialize(price_lines(basket_lines(valid), products))
@@ -442,6 +443,7 @@ def void_sales(requests: DataFrame, sales: DataFrame, items: DataFrame,
                products: DataFrame) -> LedgerChange:
     """Admin voids: the sale and its lines are deleted (final or not) and
     their quantities return to stock, once per sale."""
+    sales = sales.select(*schemas.SALES.fieldNames())
     ruled = _voidable(requests, sales, items, products).withColumn(
         "accepted", F.col("reason").isNull())
     outcomes = ruled.select("seq", "sale_id", "accepted", "reason",

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillbook import settings
-from tillbook.functions.clock import (Clock, UtcRange, add_months, local_date, local_month,
-                                      local_time, normalize_limit, normalize_mode)
+from tillbook.functions.clock import (Clock, UtcRange, add_months, in_range, local_date,
+                                      local_month, local_time, normalize_limit, normalize_mode)
 
 
 def one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
@@ -40,7 +40,7 @@ def _count_if(cond: Column) -> Column:
 
 def period_sales(sales: DataFrame, clock: Clock, mode: str) -> DataFrame:
     """Sales of one report period (see :meth:`Clock.period`)."""
-    return sales.where(clock.period(normalize_mode(mode)).contains("created_at"))
+    return in_range(sales, clock.period(normalize_mode(mode)), clock.tz)
 
 
 def period_sales_filter(sales: DataFrame, clock: Clock) -> DataFrame:
@@ -53,7 +53,7 @@ def period_sales_filter(sales: DataFrame, clock: Clock) -> DataFrame:
     for r in ranges.values():
         span = span.union_span(r)
     tags = F.array(*[F.when(r.contains("created_at"), F.lit(m)) for m, r in ranges.items()])
-    return (sales.where(span.contains("created_at"))
+    return (in_range(sales, span, clock.tz)
             .select(F.explode(F.array_compact(tags)).alias("mode"), F.col("id").alias("sale_id")))
 
 
@@ -105,7 +105,7 @@ def history_filter(sales: DataFrame, clock: Clock, filter_type: str = "all",
         return sales.where(F.lit(False))
     if rng.start is None and rng.end is None:
         return sales
-    return sales.where(rng.contains("created_at"))
+    return in_range(sales, rng, clock.tz)
 
 
 def history_filter_label(filter_type: str | None, value: str | None) -> str:
@@ -151,7 +151,7 @@ def kpi_sales(sales: DataFrame, clock: Clock) -> DataFrame:
     """Daily / weekly / monthly sale counts and revenue in one scan."""
     day, week, month = clock.period("daily"), clock.period("weekly"), clock.period("monthly")
     span = week.union_span(month).union_span(day)
-    return (sales.where(span.contains("created_at"))
+    return (in_range(sales, span, clock.tz)
             .agg(_count_if(day.contains("created_at")).alias("tx_day"),
                  _count_if(week.contains("created_at")).alias("tx_week"),
                  _count_if(month.contains("created_at")).alias("tx_month"),
@@ -176,7 +176,7 @@ def kpi_units_sold(items: DataFrame, sales: DataFrame, clock: Clock) -> DataFram
     """Units on lines of the day's, week's and month's sales; one join."""
     day, week, month = clock.period("daily"), clock.period("weekly"), clock.period("monthly")
     span = week.union_span(month).union_span(day)
-    in_span = sales.where(span.contains("created_at")).select(
+    in_span = in_range(sales, span, clock.tz).select(
         F.col("id").alias("sale_id"), "created_at")
     lines = items.select("sale_id", "qty").join(in_span, "sale_id", "inner")
     return lines.agg(_sum_if(day.contains("created_at"), "qty").alias("daily"),
@@ -212,7 +212,7 @@ def _zero_filled(spark: SparkSession, labels: list[str], revenue_by_pos: DataFra
 def trend_hourly(sales: DataFrame, clock: Clock) -> DataFrame:
     """Revenue of the clock's local day in 24 hours (``HH:00``)."""
     day = clock.day(clock.today)
-    agg = (sales.where(day.contains("created_at"))
+    agg = (in_range(sales, day, clock.tz)
            .groupBy(F.hour(local_time("created_at", clock.tz)).cast("int").alias("position"))
            .agg(F.sum("total").alias("revenue")))
     return _zero_filled(sales.sparkSession, [f"{h:02d}:00" for h in range(24)], agg)
@@ -224,7 +224,7 @@ def trend_daily(sales: DataFrame, clock: Clock, days: int = 7) -> DataFrame:
     rng = clock.local_range(datetime.combine(first, time()),
                             datetime.combine(clock.today + timedelta(days=1), time()))
     d = local_date("created_at", clock.tz)
-    agg = (sales.where(rng.contains("created_at"))
+    agg = (in_range(sales, rng, clock.tz)
            .groupBy(F.datediff(d, F.lit(first)).cast("int").alias("position"))
            .agg(F.sum("total").alias("revenue")))
     labels = [(first + timedelta(days=i)).strftime("%d/%m") for i in range(days)]
@@ -240,7 +240,7 @@ def trend_monthly(sales: DataFrame, clock: Clock, months: int = 6) -> DataFrame:
                             datetime.combine(add_months(this_month, 1), time()))
     lt = local_time("created_at", clock.tz)
     pos = ((F.year(lt) - first.year) * 12 + F.month(lt) - first.month).cast("int")
-    agg = (sales.where(rng.contains("created_at"))
+    agg = (in_range(sales, rng, clock.tz)
            .groupBy(pos.alias("position")).agg(F.sum("total").alias("revenue")))
     labels = [add_months(first, i).strftime("%Y-%m") for i in range(months)]
     return _zero_filled(sales.sparkSession, labels, agg)
@@ -435,8 +435,8 @@ def product_monthly_sales(sales: DataFrame, items: DataFrame,
 
 def draft_sales_backlog(sales: DataFrame, users: DataFrame, clock: Clock) -> DataFrame:
     """Unfinalized sales per cashier created at or before the clock."""
-    drafts = sales.where(clock.until_now().contains("created_at")
-                         & (F.col("is_finalized") == F.lit(False)))
+    drafts = in_range(sales, clock.until_now(), clock.tz).where(
+        F.col("is_finalized") == F.lit(False))
     agg = drafts.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("draft_count"),
                                         _sum_if(F.lit(True), "total").alias("draft_total"),
                                         F.min("created_at").alias("oldest_at"))
@@ -472,7 +472,7 @@ def stock_cover_report(products: DataFrame, items: DataFrame, sales: DataFrame,
     first = clock.today - timedelta(days=days - 1)
     rng = clock.local_range(datetime.combine(first, time()),
                             datetime.combine(clock.today + timedelta(days=1), time()))
-    recent = sales.where(rng.contains("created_at")).select(F.col("id").alias("sale_id"))
+    recent = in_range(sales, rng, clock.tz).select(F.col("id").alias("sale_id"))
     sold = (items.select("sale_id", "product_id", "qty").join(recent, "sale_id", "left_semi")
             .groupBy("product_id").agg(F.sum("qty").alias("units")))
     cover = (products.join(sold, products["id"] == sold["product_id"], "inner")

@@ -14,8 +14,11 @@ from tillbook.sources.tables import Ledger, distinct_requests, read_table
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables with exactly their declared columns (a date-partitioned
+    sales folder also exposes its partition column, which is dropped here)."""
     led = Ledger(spark, data_dir)
-    return {name: led.table(name) for name in schemas.LEDGER_TABLES}
+    return {name: led.table(name).select(*schema.fieldNames())
+            for name, schema in schemas.LEDGER_TABLES.items()}
 
 
 def ingest_ledger_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,

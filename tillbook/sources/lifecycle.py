@@ -21,8 +21,9 @@ def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str,
                   tz: str = settings.SHOP_TIME_ZONE) -> dict[str, int]:
     """Check each stored table against its declared schema (a missing or
     differently typed column fails the job), read it with that schema and
-    store it under ``out_dir``; sales are partitioned by local date (sorted by
-    time inside each date) so date filters prune whole folders."""
+    store it under ``out_dir`` as a data folder the other jobs read; sales are
+    partitioned by local date (``local_date``, sorted by time inside each
+    date) so the reports' period filters skip whole date folders."""
     tables = {}
     for name, schema in schemas.LEDGER_TABLES.items():
         check_stored_schema(spark, table_path(data_dir, name), schema)
@@ -34,7 +35,8 @@ def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str,
     sales = tables["pos_sales"].withColumn("local_date", local_date("created_at", tz))
     tables["pos_sales"] = (sales.repartitionByRange("local_date", "created_at")
                            .sortWithinPartitions("local_date", "created_at"))
-    return publish(tables, out_dir, partition_by={"pos_sales": ["local_date"]})
+    return publish(tables, out_dir, partition_by={"pos_sales": ["local_date"]},
+                   suffix=".parquet")
 
 
 def backup_ledger(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:

@@ -21,10 +21,11 @@ class IncompleteOutput(RuntimeError):
 
 def publish(tables: dict[str, DataFrame], out_dir: str,
             partition_by: dict[str, list[str]] | None = None,
-            count: bool = True) -> dict[str, int | None]:
-    """Write each table to ``out_dir/<name>``, then the manifest.  With
-    ``count``, the manifest records each written table's row count (read back
-    from the written files); the counts are returned."""
+            count: bool = True, suffix: str = "") -> dict[str, int | None]:
+    """Write each table to ``out_dir/<name><suffix>``, then the manifest.
+    With ``count``, the manifest records each written table's row count (read
+    back from the written files); the counts are returned.  With ``suffix``
+    ``.parquet`` the folder is itself a data folder the jobs can read."""
     partition_by = partition_by or {}
     spark = next(iter(tables.values())).sparkSession
     counts: dict[str, int | None] = {}
@@ -32,7 +33,7 @@ def publish(tables: dict[str, DataFrame], out_dir: str,
         writer = df.write.mode("errorifexists")
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
-        path = f"{out_dir.rstrip('/')}/{name}"
+        path = f"{out_dir.rstrip('/')}/{name}{suffix}"
         writer.parquet(path)
         counts[name] = spark.read.parquet(path).count() if count else None
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
