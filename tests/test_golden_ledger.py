@@ -26,6 +26,7 @@ def shop(spark):
     products = spark.createDataFrame([
         (1, "A-1", "Rice", 30000, 5, T0), (2, "B-2", "Tea", 8000, 2, T0),
         (3, "C-3", "Soup", 25000, 0, T0), (4, "D-4", "Iced Tea", 10000, 9, T0)], schemas.PRODUCTS)
+    # The stored credential is made up for the test.
     users = spark.createDataFrame([(7, "kasir", "$2b$10$x", "user", T0)], schemas.USERS)
     sales = spark.createDataFrame([], schemas.SALES)
     items = spark.createDataFrame([], schemas.SALE_ITEMS)
