@@ -75,18 +75,23 @@ def ordered_settler():
 
 
 def admit_in_order(demand: DataFrame, stock: DataFrame,
-                   serial_limit: int = SERIAL_LIMIT) -> DataFrame:
+                   serial_limit: int = SERIAL_LIMIT, materialize_input: bool = True
+                   ) -> DataFrame:
     """Decide baskets in order against stock.
 
     ``demand``: ``(seq, product_id, delta, constrained)``, one row per
     (seq, product); ``delta`` is the stock the basket takes (negative when it
     gives stock back) and ``constrained`` says whether the row must fit.
     Every product must be present in ``stock`` (``product_id, stock``).
-    Returns ``(seq, accepted)`` for every basket in ``demand``.
+    Returns ``(seq, accepted)`` for every basket in ``demand``.  Callers
+    whose ``demand`` is a cheap step over an already written table may pass
+    ``materialize_input=False``.
     """
     spark = demand.sparkSession
     ensure_checkpoint_dir(spark)
-    demand = materialize(demand.select("seq", "product_id", "delta", "constrained"), "demand")
+    demand = demand.select("seq", "product_id", "delta", "constrained")
+    if materialize_input:
+        demand = materialize(demand, "demand")
     rows = demand.join(stock.select("product_id", "stock"), "product_id", "inner")
     positive = (rows.groupBy("product_id")
                 .agg(F.sum(F.greatest("delta", F.lit(0))).alias("positive_total")))

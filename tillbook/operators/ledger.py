@@ -225,7 +225,7 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                .withColumn("user_known", F.coalesce("user_known", F.lit(False))))
     candidates = baskets.where(F.col("all_known") & ~F.col("underpaid") & F.col("user_known"))
     decided = admit_in_order(demand.join(candidates.select("seq"), "seq", "left_semi"),
-                             stock_table(products))
+                             stock_table(products), materialize_input=False)
 
     seen = stock_before(demand, decided, stock_table(products))
     short = (seen.where(F.col("delta") > F.col("available"))
