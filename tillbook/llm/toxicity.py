@@ -230,23 +230,50 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, float]]:
     return out
 
 
+def _score(toxic: np.ndarray) -> float:
+    """The probability that at least one token is toxic."""
+    return float(-np.expm1(np.log1p(-np.minimum(toxic, 1 - 1e-12)).sum()))
+
+
+class _PlainScores(dict):
+    """Scores of texts without any toxic stem, by number of tokens.  Their
+    tokens all have the same weight, and a token far from both ends does not
+    notice them, so beyond some length every token adds the same."""
+
+    SETTLED = 400
+
+    def __init__(self, model: ToxicSpanField) -> None:
+        super().__init__()
+        clean = lambda n: math.log1p(-_score(_chain(
+            np.full(n, model.other), np.arange(n) == 0, np.array(model.transitions))[0]))
+        self.clean = clean
+        self.settled = clean(self.SETTLED)
+        self.each = self.settled - clean(self.SETTLED - 1)
+
+    def __missing__(self, n: int) -> float:
+        clean = self.clean(n) if n < self.SETTLED else self.settled + (n - self.SETTLED) * self.each
+        self[n] = -math.expm1(clean)
+        return self[n]
+
+
 def toxicity(text: Column, model: ToxicSpanField) -> Column:
     """A struct of ``score`` (0 to 1) and ``spans`` (start, end, probability).
     Null and empty texts score 0 and have no span."""
 
     @F.pandas_udf("score double, spans array<struct<start:int,end:int,probability:double>>")
     def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights = model.weights()
+        weights, plain = model.weights(), _PlainScores(model)
         for batch in batches:
-            texts = batch.tolist()
             scores, spans = [], []
-            for i in range(0, len(texts), 256):
-                part = texts[i:i + 256]
-                for text, toxic in zip(part, model.marginals([tokens(t) for t in part], weights)):
-                    none_toxic = np.log1p(-np.minimum(toxic, 1 - 1e-12)).sum()
-                    scores.append(float(-np.expm1(none_toxic)))
-                    any_span = len(toxic) and toxic.max() >= SPAN_PROBABILITY
-                    spans.append(_spans(text, toxic) if any_span else [])
+            for text in batch:
+                words = tokens(text)
+                if max(map(weights.__getitem__, words), default=model.other) == model.other:
+                    scores.append(plain[len(words)])
+                    spans.append([])
+                    continue
+                toxic = model.marginals([words], weights)[0]
+                scores.append(_score(toxic))
+                spans.append(_spans(text, toxic) if toxic.max() >= SPAN_PROBABILITY else [])
             yield pd.DataFrame({"score": scores, "spans": spans})
 
     return tag(text)
