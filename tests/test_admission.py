@@ -1,5 +1,4 @@
-"""In-order stock admission: the round-based path and the ordered settle path
-both equal a serial loop, also with returned (negative) quantities."""
+"""In-order stock admission equals a serial loop, also with returned (negative) quantities."""
 
 import random
 
@@ -26,20 +25,18 @@ def serial(demand, stock):
     return out
 
 
-@pytest.mark.parametrize("serial_limit", [0, 10])
-def test_rounds_match_the_serial_loop_on_requests(spark, serial_limit):
+def test_rounds_match_the_serial_loop_on_requests(spark):
     path = data_dir("sf0.01")
     reqs = distinct_requests(read_table(spark, path, "sale_requests"), ops=("create",))
     products = Ledger(spark, path).products
     demand = summed_demand(basket_lines(known_whole_baskets(reqs, products)))
     got = {r["seq"]: r["accepted"] for r in
-           admit_in_order(demand, stock_table(products), serial_limit=serial_limit).collect()}
+           admit_in_order(demand, stock_table(products)).collect()}
     assert got == serial_admission(path)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("serial_limit", [0, 1_000_000])
-def test_random_baskets_with_returns(spark, seed, serial_limit):
+def test_random_baskets_with_returns(spark, seed):
     rnd = random.Random(seed)
     products = list(range(1, 7))
     stock = {p: rnd.randint(0, 12) for p in products}
@@ -56,5 +53,5 @@ def test_random_baskets_with_returns(spark, seed, serial_limit):
                                        "constrained boolean")
     st = spark.createDataFrame(list(stock.items()), "product_id bigint, stock bigint")
     got = {r["seq"]: r["accepted"] for r in
-           admit_in_order(df, st, serial_limit=serial_limit).collect()}
+           admit_in_order(df, st).collect()}
     assert got == serial(demand, stock)

@@ -14,22 +14,20 @@ stock used by earlier baskets is bounded from below and above:
 A basket is accepted when each constrained row fits even under ``high``, and
 rejected when some row fails even under ``low``.  The earliest undecided
 basket has no undecided predecessors, so it is always settled: the loop ends,
-and in practice after a handful of rounds.  Once the undecided baskets hold
-at most ``serial_limit`` rows, they are settled exactly in one ordered pass
-inside a single task (the accepted demand before each row is already known,
-so that pass only adds what it accepts itself).  Products whose total positive
-demand fits their stock can never reject anything and are set aside before
-the first round.  Running sums use :func:`~tillbook.operators.numbering.prefix_sums`,
+and in practice after a handful of rounds.  Only undecided rows and the rows
+accepted in the round before are carried on: each undecided row remembers the
+accepted demand before it.  Products whose total positive demand fits their
+stock can never reject anything and are set aside before the first round.  Running sums use :func:`~tillbook.operators.numbering.prefix_sums`,
 so a product holding a large share of the rows is still split over tasks.
-State between rounds is checkpointed to the session's shared checkpoint
-folder.
+Every round's rows are written to the session's shared checkpoint folder, and
+no task ever gets all undecided rows.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,43 +38,27 @@ ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
 log = logging.getLogger(__name__)
 
-# Most undecided (basket, product) rows settled in one ordered pass.
-SERIAL_LIMIT = 200_000
-
-
-def ordered_settler():
-    """The ordered pass over undecided rows, as a self-contained function
-    (it ships to the Python workers by value).  A basket is accepted when
-    each constrained row fits after the accepted demand before it (``acc``)
-    plus what this pass accepted earlier for the same product."""
-    accepted, rejected = ACCEPTED, REJECTED
-
-    def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["seq", "product_id"], kind="stable")
-        extra: dict[int, int] = {}
-        out_seq, out_status = [], []
-        for seq, basket in rows.groupby("seq", sort=True):
-            fits = True
-            for pid, delta, constrained, stock, acc in zip(
-                    basket["product_id"], basket["delta"], basket["constrained"],
-                    basket["stock"], basket["acc"]):
-                if constrained and delta > stock - acc - extra.get(pid, 0):
-                    fits = False
-                    break
-            if fits:
-                for pid, delta in zip(basket["product_id"], basket["delta"]):
-                    extra[pid] = extra.get(pid, 0) + int(delta)
-            out_seq.append(int(seq))
-            out_status.append(accepted if fits else rejected)
-        return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
-                             "new_status": pd.Series(out_status, dtype="object")})
-
-    return settle
-
-
-def admit_in_order(demand: DataFrame, stock: DataFrame,
-                   serial_limit: int = SERIAL_LIMIT, materialize_input: bool = True
-                   ) -> DataFrame:
+def _round(rows: DataFrame) -> DataFrame:
+    """One round over the carried rows: the undecided ones, each with its
+    basket's new status and the accepted demand before it so far."""
+    undecided = F.col("status") == UNDECIDED
+    open_delta = F.when(undecided, F.col("delta")).otherwise(F.lit(0))
+    sums = prefix_sums(rows, ["product_id"], "seq", {
+        "new": F.when(undecided, F.lit(0)).otherwise(F.col("delta")),
+        "high": F.greatest(open_delta, F.lit(0)),
+        "low": F.least(open_delta, F.lit(0)),
+    })
+    left = F.col("stock") - F.col("taken")
+    open_rows = sums.where(undecided).withColumn("taken", F.col("taken") + F.col("new"))
+    fits = ~F.col("constrained") | (F.col("delta") <= left - F.col("high"))
+    fails = F.col("constrained") & (F.col("delta") > left - F.col("low"))
+    decided = (open_rows.groupBy("seq").agg(F.bool_and(fits).alias("fits"), F.bool_or(fails).alias("fails"))
+               .select("seq", F.when(F.col("fails"), F.lit(REJECTED)).when(F.col("fits"), F.lit(ACCEPTED))
+                       .otherwise(F.lit(UNDECIDED)).alias("status")))
+    return open_rows.drop("new", "high", "low", "status").join(decided, "seq")
+
+
+def admit_in_order(demand: DataFrame, stock: DataFrame, materialize_input: bool = True) -> DataFrame:
     """Decide baskets in order against stock.
 
     ``demand``: ``(seq, product_id, delta, constrained)``, one row per
@@ -98,44 +80,24 @@ def admit_in_order(demand: DataFrame, stock: DataFrame,
     tight = materialize(rows.join(positive, "product_id", "inner")
                         .where(F.col("positive_total") > F.col("stock"))
                         .select("seq", "product_id", "delta", "constrained", "stock"), "tight")
-    open_baskets = (tight.where("constrained").select("seq").distinct()
-                    .withColumn("open", F.lit(True)))
-    state = materialize(demand.select("seq").distinct().join(open_baskets, "seq", "left")
-                        .select("seq", F.when(F.col("open"), F.lit(UNDECIDED))
-                                .otherwise(F.lit(ACCEPTED)).alias("status")), "state")
-    undecided = state.where(F.col("status") == UNDECIDED).count()
-    rounds = 0
+    open_baskets = tight.where("constrained").select("seq").distinct().withColumn("open", F.lit(True))
+    rows = (tight.join(open_baskets, "seq", "left").withColumn("taken", F.lit(0).cast("bigint"))
+            .withColumn("status", F.when(F.col("open"), F.lit(UNDECIDED)).otherwise(F.lit(ACCEPTED)))
+            .drop("open"))
+    baskets = demand.select("seq").distinct()
+    rejected: list[DataFrame] = []
+    undecided = open_baskets.count()
     while undecided:
-        rounds += 1
-        log.info("stock admission round %d: %d baskets undecided", rounds, undecided)
-        is_acc = F.col("status") == ACCEPTED
-        is_und = F.col("status") == UNDECIDED
-        sums = prefix_sums(tight.join(state, "seq", "inner"), ["product_id"], "seq", {
-            "acc": F.when(is_acc, F.col("delta")).otherwise(F.lit(0)),
-            "pos_u": F.when(is_und, F.greatest("delta", F.lit(0))).otherwise(F.lit(0)),
-            "neg_u": F.when(is_und, F.least("delta", F.lit(0))).otherwise(F.lit(0)),
-        })
-        open_rows = materialize(sums.where(is_und), "open")
-        if open_rows.count() <= serial_limit:
-            log.info("settling %d undecided baskets in one ordered pass", undecided)
-            decided = (open_rows.select(F.lit(0).alias("__one"), "seq", "product_id", "delta",
-                                        "constrained", "stock", "acc")
-                       .groupBy("__one")
-                       .applyInPandas(ordered_settler(), "seq bigint, new_status string"))
-        else:
-            sure_ok = ~F.col("constrained") | (
-                F.col("delta") <= F.col("stock") - (F.col("acc") + F.col("pos_u")))
-            sure_fail = F.col("constrained") & (
-                F.col("delta") > F.col("stock") - (F.col("acc") + F.col("neg_u")))
-            decided = (open_rows.groupBy("seq")
-                       .agg(F.bool_and(sure_ok).alias("ok"), F.bool_or(sure_fail).alias("fail"))
-                       .select("seq", F.when(F.col("fail"), F.lit(REJECTED))
-                               .when(F.col("ok"), F.lit(ACCEPTED)).alias("new_status")))
-        state = materialize(state.join(decided, "seq", "left")
-                            .select("seq", F.coalesce("new_status", "status").alias("status")),
-                            "state")
-        undecided = state.where(F.col("status") == UNDECIDED).count()
-    return state.select("seq", (F.col("status") == ACCEPTED).alias("accepted"))
+        log.info("stock admission round %d: %d baskets undecided", len(rejected) + 1, undecided)
+        decided = materialize(_round(rows), "round")
+        rejected.append(decided.where(F.col("status") == REJECTED).select("seq"))
+        rows = decided.where(F.col("status") != REJECTED)
+        undecided = rows.where(F.col("status") == UNDECIDED).select("seq").distinct().count()
+    if not rejected:
+        return baskets.withColumn("accepted", F.lit(True))
+    refused = reduce(DataFrame.union, rejected).distinct().withColumn("refused", F.lit(True))
+    return (baskets.join(refused, "seq", "left")
+            .select("seq", F.col("refused").isNull().alias("accepted")))
 
 
 def stock_before(demand: DataFrame, accepted: DataFrame, stock: DataFrame) -> DataFrame:
