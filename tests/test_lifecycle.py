@@ -29,7 +29,7 @@ def test_backup_reads_back_equal(spark, scratch_dir):
     for name in schemas.LEDGER_TABLES:
         source = read_table(spark, path, name)
         assert counts[name] == source.count()
-        _same(spark.read.schema(schemas.LEDGER_TABLES[name]).parquet(f"{out}/{name}"), source)
+        _same(spark.read.schema(schemas.LEDGER_TABLES[name]).parquet(f"{out}/{name}.parquet"), source)
     assert read_manifest(spark, out).count() == len(schemas.LEDGER_TABLES)
 
 
@@ -37,10 +37,10 @@ def test_restore_backfills_sales_and_adds_default_settings(spark, scratch_dir):
     path = data_dir("odd")
     out = os.path.join(scratch_dir, "restore")
     lifecycle.dataset_restore(spark, path, out)
-    sales = read_published(spark, out, "pos_sales")
+    sales = read_published(spark, out, "pos_sales", ".parquet")
     assert sales.where("is_finalized IS NULL OR payment_method IS NULL").count() == 0
     assert sales.count() == read_table(spark, path, "pos_sales").count()
-    keys = {r["key"] for r in read_published(spark, out, "pos_config").collect()}
+    keys = {r["key"] for r in read_published(spark, out, "pos_config", ".parquet").collect()}
     assert {"app_name", "app_description"} <= keys
 
 

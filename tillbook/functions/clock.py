@@ -30,7 +30,7 @@ def parse_local(value: str | datetime) -> datetime:
 
 def ntz(value: datetime) -> Column:
     """A zone-less timestamp literal (the type ``created_at`` is stored in)."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast(T.TimestampNTZType())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())
 
 
 def local_time(ts: Column | str, tz: str = settings.SHOP_TIME_ZONE) -> Column:

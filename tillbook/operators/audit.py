@@ -126,9 +126,6 @@ def legacy_credential_scan(users: DataFrame) -> DataFrame:
     return users.where(~is_hashed_credential("password")).select("id", "username")
 
 
-# Details text recorded when the shop settings change.
-CONFIG_CHANGE_DETAILS = "Memperbarui nama/deskripsi aplikasi"
-
 CHANGE_EVENT_COLUMNS = ["source", "seq", "created_at", "actor_id", "actor_role", "action",
                         "entity", "entity_id", "details"]
 

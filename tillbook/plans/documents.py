@@ -38,32 +38,36 @@ def config_pivot(spark: SparkSession, data_dir: str,
     return D.config_pivot(Ledger(spark, data_dir).config, default_name, default_description)
 
 
+def _write_sales_report(spark: SparkSession, data_dir: str, out_path: str | None, filter_type: str,
+                        value: str | None, as_of: str, tz: str) -> tuple[DataFrame, DataFrame]:
+    """Write the history report and its summary block, both over the same
+    filtered sales, to ``report`` and ``summary`` in one folder."""
+    led = Ledger(spark, data_dir)
+    filtered = R.history_filter(led.sales, Clock.of(as_of, tz), filter_type, value)
+    report = D.export_rows(filtered, led.users, settings.EXPORT_ROW_LIMIT, tz)
+    summary = D.export_summary(R.sales_summary(filtered), R.history_filter_label(filter_type, value))
+    out_path = out_path or new_run_dir(spark, "sales_report_export")
+    write_report_csv(report, f"{out_path}/report")
+    write_report_csv(summary, f"{out_path}/summary")
+    return report, summary
+
+
 def sales_report_export(spark: SparkSession, data_dir: str, out_path: str | None = None,
                         filter_type: str = "all", value: str | None = None,
                         as_of: str = settings.REPORT_AS_OF, tz: str = settings.SHOP_TIME_ZONE
                         ) -> DataFrame:
     """The nine-column history report of the newest filtered sales, written
-    as a CSV file; returns the rows as written."""
-    led = Ledger(spark, data_dir)
-    filtered = R.history_filter(led.sales, Clock.of(as_of, tz), filter_type, value)
-    rows = D.export_rows(filtered, led.users, settings.EXPORT_ROW_LIMIT, tz)
-    out_path = out_path or new_run_dir(spark, "sales_report_export")
-    write_report_csv(rows, f"{out_path}/report")
-    return rows
+    as a CSV file beside its summary; returns the report's rows."""
+    return _write_sales_report(spark, data_dir, out_path, filter_type, value, as_of, tz)[0]
 
 
 def sales_report_export_summary(spark: SparkSession, data_dir: str, out_path: str | None = None,
                                 filter_type: str = "month", value: str | None = "2025-10",
                                 as_of: str = settings.REPORT_AS_OF,
                                 tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
-    """The export's summary block over all filtered sales, written beside the
-    report; returns the rows as written."""
-    sales = Ledger(spark, data_dir).sales
-    summary = R.sales_summary(R.history_filter(sales, Clock.of(as_of, tz), filter_type, value))
-    rows = D.export_summary(summary, R.history_filter_label(filter_type, value))
-    out_path = out_path or new_run_dir(spark, "sales_report_export")
-    write_report_csv(rows, f"{out_path}/summary")
-    return rows
+    """The export's summary block over all filtered sales, written with the
+    report; returns the summary's rows."""
+    return _write_sales_report(spark, data_dir, out_path, filter_type, value, as_of, tz)[1]
 
 
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tillbook.operators.ledger import assign_ids
 from tillbook.session import new_run_dir
 from tillbook.sources import lifecycle as LC
 from tillbook.sources import schemas
+from tillbook.sources.storage import read_manifest
 from tillbook.sources.tables import Ledger, distinct_requests, read_table
 
 
@@ -35,9 +36,12 @@ def dataset_backup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return LC.counts_frame(spark, counts)
 
 
-def dataset_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                    ) -> DataFrame:
-    """Restore working tables from the copy in ``data_dir``; row counts."""
+def dataset_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    backup: bool = False) -> DataFrame:
+    """Restore working tables from the copy in ``data_dir``; row counts.  With
+    ``backup``, the folder must be a completed output of ``dataset_backup``."""
+    if backup:
+        read_manifest(spark, data_dir)
     counts = LC.restore_ledger(_tables(spark, data_dir), out_dir or new_run_dir(spark, "restore"))
     return LC.counts_frame(spark, counts)
 

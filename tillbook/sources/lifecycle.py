@@ -9,7 +9,6 @@ from tillbook import settings
 from tillbook.functions.clock import local_date
 from tillbook.sources import schemas
 from tillbook.sources.storage import publish
-from tillbook.session import materialize
 from tillbook.sources.tables import check_stored_schema, read_table, table_path
 
 
@@ -42,24 +41,24 @@ def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str,
 def backup_ledger(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
     """Copy the six tables to ``out_dir``; the manifest is written after the
     last table, so an interrupted copy is never taken for a complete one."""
-    return publish({name: tables[name] for name in schemas.LEDGER_TABLES}, out_dir)
+    return publish({name: tables[name] for name in schemas.LEDGER_TABLES}, out_dir,
+                   suffix=".parquet")
 
 
 def restore_ledger(copy: dict[str, DataFrame], out_dir: str,
                    default_name: str = settings.DEFAULT_APP_NAME,
                    default_description: str = settings.DEFAULT_APP_DESCRIPTION
                    ) -> dict[str, int]:
-    """New working tables from a copy: every table is first copied in full
-    to the shared folder (so the copy is completely read) before anything is
-    written, then sales get the schema backfill and
-    the settings the missing default keys."""
+    """New working tables from a copy.  They go to a new folder and count only
+    once its manifest is written, after the whole copy has been read.  Sales get
+    the schema backfill and the settings the missing default keys."""
     from tillbook.operators.masterdata import config_defaults_fill
     from tillbook.operators.quality import sales_schema_backfill
-    read = {name: materialize(copy[name]) for name in schemas.LEDGER_TABLES}
+    read = {name: copy[name] for name in schemas.LEDGER_TABLES}
     read["pos_sales"] = sales_schema_backfill(read["pos_sales"])
     read["pos_config"] = config_defaults_fill(read["pos_config"], default_name,
                                               default_description)
-    return publish(read, out_dir)
+    return publish(read, out_dir, suffix=".parquet")
 
 
 def seed_if_empty(table: DataFrame, seed: DataFrame) -> DataFrame:

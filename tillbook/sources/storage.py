@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST = "_manifest"
@@ -19,6 +20,12 @@ class IncompleteOutput(RuntimeError):
     """The folder has no manifest: its writer did not finish."""
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there.  Any other
+    failure must not be taken for an empty table."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def publish(tables: dict[str, DataFrame], out_dir: str,
             partition_by: dict[str, list[str]] | None = None,
             count: bool = True, suffix: str = "") -> dict[str, int | None]:
@@ -48,19 +55,22 @@ def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
         return spark.read.schema(
             "table_name string, row_count bigint, written_at timestamp_ntz").json(path)
-    except Exception as exc:
-        raise IncompleteOutput(f"{out_dir} has no manifest") from exc
+    except AnalysisException as exc:
+        if is_missing_path(exc):
+            raise IncompleteOutput(f"{out_dir} has no manifest") from exc
+        raise
 
 
-def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One table of a completed output folder."""
+def read_published(spark: SparkSession, out_dir: str, name: str, suffix: str = "") -> DataFrame:
+    """One table of a completed output folder; ``suffix`` as it was published."""
     names = {r["table_name"] for r in read_manifest(spark, out_dir).collect()}
     if name not in names:
         raise IncompleteOutput(f"{out_dir} does not hold {name}")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}{suffix}")
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
-    """Write a report as one CSV file with a header (reports are bounded by
-    their row limit, so a single output file is intended)."""
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    """Write a report as one CSV file with a header, its rows by the first
+    column (reports are bounded by their row limit, so a single output file
+    is intended)."""
+    df.coalesce(1).sortWithinPartitions(df.columns[0]).write.mode("errorifexists").option("header", True).csv(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,9 +79,17 @@ class SchemaMismatch(ValueError):
 
 
 def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail unless the Parquet data at ``path`` has every declared column with
-    its declared type.  Only the footers are read."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Fail unless every part of the Parquet data at ``path`` has every declared
+    column with its declared type.  Types are compared over all footers.  A
+    part that lacks a column reads as nulls, so the footers of parts that hold
+    nothing but nulls in a column are looked at one by one."""
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    except PySparkException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise
+        raise SchemaMismatch(f"{path}: {error}") from error
+    stored = {f.name: f.dataType for f in merged.fields}
     problems = []
     for fld in schema.fields:
         if fld.name not in stored:
@@ -88,6 +97,14 @@ def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType) ->
         elif stored[fld.name] != fld.dataType:
             problems.append(f"column {fld.name} is {stored[fld.name].simpleString()}, "
                             f"declared {fld.dataType.simpleString()}")
+    if not problems:
+        names = schema.fieldNames()
+        parts = (spark.read.schema(schema).parquet(path).groupBy(F.input_file_name().alias("part"))
+                 .agg(F.least(*[F.count(c) for c in names], F.count(F.lit(1))).alias("least"))
+                 .where("least = 0").select("part").collect())
+        for row in parts:
+            own = spark.read.parquet(row["part"]).columns
+            problems += [f"missing column {c} in {row['part']}" for c in names if c not in own]
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 

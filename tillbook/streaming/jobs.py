@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,7 +33,7 @@ from tillbook.operators.audit import normalize_audit
 from tillbook.operators.ledger import items_digest, post_checkouts, sales_digest
 from tillbook.session import new_run_dir
 from tillbook.sources import schemas
-from tillbook.sources.storage import MANIFEST, publish
+from tillbook.sources.storage import MANIFEST, is_missing_path, publish
 from tillbook.sources.tables import Ledger, table_path
 
 
@@ -54,8 +55,10 @@ def _exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet data at ``path`` read with ``schema``, or None if absent."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
 
 
 # ---------------------------------------------------------------- audit
@@ -108,8 +111,10 @@ def _completed_batches(spark: SparkSession, out_dir: str) -> list[str]:
     try:
         manifests = (spark.read.schema("table_name string").json(pattern)
                      .select(F.input_file_name().alias("f")).distinct().collect())
-    except Exception:
-        return []
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return []
+        raise
     folders = sorted({r["f"].rsplit(f"/{MANIFEST}/", 1)[0] for r in manifests})
     chosen: dict[str, str] = {}
     for folder in folders:
@@ -177,12 +182,12 @@ def stream_post_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           checkpoint_dir: str | None = None, source: str | None = None,
-                          watermark: str = "2 hours", max_files_per_trigger: int | None = None,
+                          lateness: str = "2 hours", max_files_per_trigger: int | None = None,
                           tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
     """Hourly revenue per local hour window, kept current as sales arrive.
 
-    Event time is the sale's local wall time; sales later than the watermark
-    behind the newest seen may be left out.  Each micro-batch appends the
+    Event time is the sale's local wall time; sales that come more than
+    ``lateness`` behind the newest seen may be left out.  Each micro-batch appends the
     windows it changed, tagged with the batch id; the current figures are the
     latest row per window."""
     out_dir, checkpoint_dir = _folders(spark, "stream_hourly_revenue", out_dir, checkpoint_dir)
@@ -194,7 +199,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | Non
     sales = reader.parquet(source)
     windows = (sales.select("id", "total",
                             local_time("created_at", tz).cast("timestamp").alias("event_time"))
-               .withWatermark("event_time", watermark)
+               # A row right at the watermark counts as late.
+               .withWatermark("event_time", f"{lateness} 1 millisecond")
                .dropDuplicatesWithinWatermark(["id"])
                .groupBy(F.window("event_time", "1 hour"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("sale_count"),
