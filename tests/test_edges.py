@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import Clock, in_range
-from tillbook.plans import auditlog, documents, ledger, lifecycle
+from tillbook.plans import auditlog, documents, ledger, lifecycle, reports
 from tillbook.sources import schemas
 from tillbook.sources.storage import IncompleteOutput, is_missing_path
 from tillbook.sources.tables import SchemaMismatch, read_table
@@ -89,3 +89,17 @@ def test_audit_events_follow_published_outcomes(spark, scratch_dir):
     events = auditlog.change_audit_events(spark, path, runs={"finalize_sales": out}).collect()
     assert len(events) == outcomes.where("accepted").count() > 0
     assert {e["action"] for e in events} == {"FINALIZE_SALE"}
+
+
+def test_single_sales_and_dashboard_options(spark):
+    path = data_dir("sf0.001")
+    ids = [r["id"] for r in read_table(spark, path, "pos_sales").orderBy("id").limit(3).collect()]
+    receipts = documents.receipt_documents(spark, path, ids=ids)
+    assert sorted(r["sale_id"] for r in receipts.collect()) == ids
+    detail = documents.sale_detail(spark, path, ids=ids[:1])
+    assert detail.count() == 1
+    plan = detail._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(id," in plan and "EqualTo(sale_id," in plan
+    sizes = {m: len(reports.dashboard(spark, path, trend_mode=m, best_limit=5).first()["trend"])
+             for m in ("daily", "weekly", "monthly")}
+    assert sizes == {"daily": 24, "weekly": 7, "monthly": 6}

@@ -149,7 +149,13 @@ def in_range(df, rng: UtcRange, tz: str = settings.SHOP_TIME_ZONE, ts: str = "cr
     the table is stored partitioned by local date (a ``local_date`` column),
     the local dates the range can touch are added as a partition filter, so
     whole date folders are skipped."""
-    out = df.where(rng.contains(ts))
+    return in_dates(df.where(rng.contains(ts)), rng, tz)
+
+
+def in_dates(df, rng: UtcRange, tz: str = settings.SHOP_TIME_ZONE):
+    """``df`` without the date partitions that ``rng`` can't touch; all of it
+    if it isn't stored by local date."""
+    out = df
     if PARTITION_DATE not in df.columns:
         return out
     zone = ZoneInfo(tz)

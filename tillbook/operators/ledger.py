@@ -197,6 +197,11 @@ def apply_stock(products: DataFrame, deltas: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- post
 
+def _stored_columns(sales: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales and lines without the date column that a partitioned folder adds."""
+    return (sales.select(*schemas.SALES.fieldNames()), items.select(*schemas.SALE_ITEMS.fieldNames()))
+
+
 def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                    users: DataFrame, items: DataFrame,
                    tz: str = settings.SHOP_TIME_ZONE) -> LedgerChange:
@@ -207,7 +212,7 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
     UNDERPAID, UNKNOWN_USER and INSUFFICIENT_STOCK for a product's lines
     together.  Accepted sales are appended as drafts with their lines
     (unmerged, name and price copied) and stock goes down."""
-    sales = sales.select(*schemas.SALES.fieldNames())
+    sales, items = _stored_columns(sales, items)
     reqs = materialize(checkout_checks(distinct_requests(requests, ops=("create",))))
     valid = reqs.where(F.col("reason").isNull())
     lines = materialize(price_lines(basket_lines(valid), products))
@@ -295,6 +300,7 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
     returns the old quantities, takes the new ones, reprices every line at the
     current name and price under new line ids, and rewrites total, payment,
     change and method; id, invoice, cashier, time and flag stay."""
+    sales, items = _stored_columns(sales, items)
     reqs = distinct_requests(requests, ops=("update",))
     method = normalize_method("payment_method")
     stored = sales.select(F.col("id").alias("sale_id"), F.lit(True).alias("found"),
@@ -443,7 +449,7 @@ def void_sales(requests: DataFrame, sales: DataFrame, items: DataFrame,
                products: DataFrame) -> LedgerChange:
     """Admin voids: the sale and its lines are deleted (final or not) and
     their quantities return to stock, once per sale."""
-    sales = sales.select(*schemas.SALES.fieldNames())
+    sales, items = _stored_columns(sales, items)
     ruled = _voidable(requests, sales, items, products).withColumn(
         "accepted", F.col("reason").isNull())
     outcomes = ruled.select("seq", "sale_id", "accepted", "reason",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillbook import settings
-from tillbook.functions.clock import (Clock, UtcRange, add_months, in_range, local_date,
+from tillbook.functions.clock import (Clock, UtcRange, add_months, in_dates, in_range, local_date,
                                       local_month, local_time, normalize_limit, normalize_mode)
 
 
@@ -57,11 +57,17 @@ def period_sales_filter(sales: DataFrame, clock: Clock) -> DataFrame:
             .select(F.explode(F.array_compact(tags)).alias("mode"), F.col("id").alias("sale_id")))
 
 
+def _period_items(items: DataFrame, clock: Clock, mode: str) -> DataFrame:
+    """The lines that can belong to a period's sales: lines are stored by their
+    sale's local date, so other dates' folders are skipped."""
+    return in_dates(items, clock.period(normalize_mode(mode)), clock.tz)
+
+
 def period_sale_lines(items: DataFrame, sales: DataFrame, clock: Clock,
                       mode: str = "monthly") -> DataFrame:
     """Lines of the period's sales with the sale's ``created_at``."""
     in_period = period_sales(sales, clock, mode).select(F.col("id").alias("sale_id"), "created_at")
-    return (items.join(in_period, on="sale_id", how="inner")
+    return (_period_items(items, clock, mode).join(in_period, on="sale_id", how="inner")
             .select(F.col("id").alias("line_id"), "sale_id", "product_id", "name", "price", "qty",
                     "subtotal", "created_at"))
 
@@ -178,7 +184,7 @@ def kpi_units_sold(items: DataFrame, sales: DataFrame, clock: Clock) -> DataFram
     span = week.union_span(month).union_span(day)
     in_span = in_range(sales, span, clock.tz).select(
         F.col("id").alias("sale_id"), "created_at")
-    lines = items.select("sale_id", "qty").join(in_span, "sale_id", "inner")
+    lines = in_dates(items, span, clock.tz).select("sale_id", "qty").join(in_span, "sale_id", "inner")
     return lines.agg(_sum_if(day.contains("created_at"), "qty").alias("daily"),
                      _sum_if(week.contains("created_at"), "qty").alias("weekly"),
                      _sum_if(month.contains("created_at"), "qty").alias("monthly"))
@@ -271,7 +277,7 @@ def best_sellers(items: DataFrame, sales: DataFrame, clock: Clock,
     mode = normalize_mode(mode)
     limit = normalize_limit(limit, settings.BEST_SELLER_LIMITS, settings.BEST_SELLER_DEFAULT_LIMIT)
     in_period = period_sales(sales, clock, mode).select(F.col("id").alias("sale_id"))
-    per_product = (items.select("sale_id", "product_id", "name", "qty", "subtotal")
+    per_product = (_period_items(items, clock, mode).select("sale_id", "product_id", "name", "qty", "subtotal")
                    .join(in_period, "sale_id", "left_semi")
                    .groupBy("product_id", "name")
                    .agg(F.sum("qty").cast("bigint").alias("qty"),
@@ -288,7 +294,7 @@ def product_period_sales(products: DataFrame, items: DataFrame, sales: DataFrame
     Lines are aggregated per product before meeting the catalog, so the join
     sees one row per sold product."""
     in_period = period_sales(sales, clock, mode).select(F.col("id").alias("sale_id"))
-    sold = (items.select("sale_id", "product_id", "qty", "subtotal")
+    sold = (_period_items(items, clock, mode).select("sale_id", "product_id", "qty", "subtotal")
             .join(in_period, "sale_id", "left_semi")
             .groupBy("product_id")
             .agg(F.sum("qty").alias("total_qty"), F.sum("subtotal").alias("total_revenue")))
@@ -344,14 +350,17 @@ def product_list(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 def dashboard(sales: DataFrame, items: DataFrame, users: DataFrame, products: DataFrame,
-              clock: Clock, best_mode: str = "monthly", best_limit: int = 10) -> DataFrame:
-    """The admin dashboard as one row: KPIs, catalog counts, the weekly trend
-    and the top best sellers, each a scalar subquery over its own plan."""
+              clock: Clock, best_mode: str = "monthly", best_limit: int = 10,
+              trend_mode: str = "weekly") -> DataFrame:
+    """The admin dashboard as one row: KPIs, catalog counts, the revenue trend
+    (by hour for ``daily``, by month for ``monthly``, else by day) and the top
+    best sellers, each a scalar subquery over its own plan."""
     spark = sales.sparkSession
     kpis = kpi_sales(sales, clock).select(F.struct("*")).scalar()
     units = kpi_units_sold(items, sales, clock).select(F.struct("*")).scalar()
     catalog = kpi_catalog(users, products).select(F.struct("*")).scalar()
-    trend = trend_daily(sales, clock).agg(F.transform(
+    trend_of = {"daily": trend_hourly, "monthly": trend_monthly}.get(trend_mode, trend_daily)
+    trend = trend_of(sales, clock).agg(F.transform(
         F.array_sort(F.collect_list(F.struct("position", "label", "revenue"))),
         lambda s: F.struct(s["label"].alias("label"), s["revenue"].alias("revenue")))).scalar()
     best = best_sellers(items, sales, clock, best_mode, best_limit).agg(F.transform(
@@ -473,7 +482,7 @@ def stock_cover_report(products: DataFrame, items: DataFrame, sales: DataFrame,
     rng = clock.local_range(datetime.combine(first, time()),
                             datetime.combine(clock.today + timedelta(days=1), time()))
     recent = in_range(sales, rng, clock.tz).select(F.col("id").alias("sale_id"))
-    sold = (items.select("sale_id", "product_id", "qty").join(recent, "sale_id", "left_semi")
+    sold = (in_dates(items, rng, clock.tz).select("sale_id", "product_id", "qty").join(recent, "sale_id", "left_semi")
             .groupBy("product_id").agg(F.sum("qty").alias("units")))
     cover = (products.join(sold, products["id"] == sold["product_id"], "inner")
              .select(products["id"].alias("product_id"), "sku", "name", "stock",

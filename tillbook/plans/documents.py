@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import settings
 from tillbook.functions.clock import Clock
@@ -13,11 +16,19 @@ from tillbook.sources.storage import write_report_csv
 from tillbook.sources.tables import Ledger
 
 
-def receipt_documents(spark: SparkSession, data_dir: str, tz: str = settings.SHOP_TIME_ZONE
-                      ) -> DataFrame:
-    """One HTML receipt per sale."""
+def _sales_and_lines(led: Ledger, ids: Sequence[int] | None) -> tuple[DataFrame, DataFrame]:
+    """All sales and their lines, or those of the given sale ids; the filter
+    reaches both scans."""
+    if ids is None:
+        return led.sales, led.items
+    return led.sales.where(F.col("id").isin(*ids)), led.items.where(F.col("sale_id").isin(*ids))
+
+
+def receipt_documents(spark: SparkSession, data_dir: str, tz: str = settings.SHOP_TIME_ZONE,
+                      ids: Sequence[int] | None = None) -> DataFrame:
+    """One HTML receipt per sale, or for the sales in ``ids`` only."""
     led = Ledger(spark, data_dir)
-    return D.receipt_documents(led.sales, led.items, led.users, led.config, tz)
+    return D.receipt_documents(*_sales_and_lines(led, ids), led.users, led.config, tz)
 
 
 def receipt_lines_escaped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +81,7 @@ def sales_report_export_summary(spark: SparkSession, data_dir: str, out_path: st
     return _write_sales_report(spark, data_dir, out_path, filter_type, value, as_of, tz)[1]
 
 
-def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale with its cashier name and nested lines."""
+def sale_detail(spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """Each sale, or each in ``ids``, with its cashier name and nested lines."""
     led = Ledger(spark, data_dir)
-    return D.sale_detail(led.sales, led.items, led.users)
+    return D.sale_detail(*_sales_and_lines(led, ids), led.users)

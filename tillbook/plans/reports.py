@@ -142,10 +142,13 @@ def trend_scale(spark: SparkSession, data_dir: str, as_of: str = settings.REPORT
 
 
 def dashboard(spark: SparkSession, data_dir: str, as_of: str = settings.REPORT_AS_OF,
-              tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
-    """The admin dashboard as one row."""
+              tz: str = settings.SHOP_TIME_ZONE, trend_mode: str = "weekly",
+              best_mode: str = "monthly", best_limit: int = 10) -> DataFrame:
+    """The admin dashboard as one row, with a choice of trend and of the best
+    sellers' period and number."""
     led = Ledger(spark, data_dir)
-    return R.dashboard(led.sales, led.items, led.users, led.products, _clock(as_of, tz))
+    return R.dashboard(led.sales, led.items, led.users, led.products, _clock(as_of, tz),
+                       best_mode, best_limit, trend_mode)
 
 
 def product_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str,
     differently typed column fails the job), read it with that schema and
     store it under ``out_dir`` as a data folder the other jobs read; sales are
     partitioned by local date (``local_date``, sorted by time inside each
-    date) so the reports' period filters skip whole date folders."""
+    date) and lines by their sale's, so the reports' period filters skip whole
+    date folders.  Lines without a sale have a partition of their own."""
     tables = {}
     for name, schema in schemas.LEDGER_TABLES.items():
         check_stored_schema(spark, table_path(data_dir, name), schema)
@@ -34,7 +35,12 @@ def ingest_ledger(spark: SparkSession, data_dir: str, out_dir: str,
     sales = tables["pos_sales"].withColumn("local_date", local_date("created_at", tz))
     tables["pos_sales"] = (sales.repartitionByRange("local_date", "created_at")
                            .sortWithinPartitions("local_date", "created_at"))
-    return publish(tables, out_dir, partition_by={"pos_sales": ["local_date"]},
+    dates = sales.select(F.col("id").alias("sale_id"), "local_date")
+    tables["pos_sale_items"] = (tables["pos_sale_items"].join(dates, "sale_id", "left")
+                                .select(*schemas.SALE_ITEMS.fieldNames(), "local_date")
+                                .repartitionByRange("local_date", "sale_id")
+                                .sortWithinPartitions("local_date", "sale_id"))
+    return publish(tables, out_dir, partition_by={n: ["local_date"] for n in ("pos_sales", "pos_sale_items")},
                    suffix=".parquet")
 
 
