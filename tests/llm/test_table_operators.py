@@ -10,6 +10,7 @@ import pytest
 pytest.importorskip("tillbook.llm.jobs")
 
 from tillbook.llm.components import connected_components
+from tillbook.llm.hotkeys import look_up
 from tillbook.llm.mixing import SplittingTree, fill_targets, first_words, mixed_documents, plan_mix
 from tillbook.llm.near_duplicates import (keep_one_of_each, link_fingerprints, near_duplicates,
                                           simhash)
@@ -30,6 +31,15 @@ def _roots(nodes, linked):
     return {n: find(n) for n in nodes}
 
 
+def test_hot_and_rare_keys_find_their_values(spark):
+    keys = [1] * 3000 + [2] * 40 + [k for k in range(3, 2500)] + [None, 9999]
+    rows = spark.createDataFrame(list(enumerate(keys)), "i long, k long")
+    table = spark.createDataFrame([(k, None if k == 2 else 10 * k, n) for k, n in Counter(keys).items()
+                                   if k and k < 9999], "k long, v long, n long")
+    got = {r["i"]: r["v"] for r in look_up(rows, table, len(keys)).collect()}
+    assert got == {i: 10 * k if k and k != 2 and k < 9999 else None for i, k in enumerate(keys)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(1, 1), (-5, 9), (9, -5)]
     got = {r["node"]: r["root"] for r in connected_components(

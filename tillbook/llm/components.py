@@ -4,7 +4,7 @@ Every round points each id at the smallest id among its neighbours, first
 among all of them and then among the smaller ones.  The links turn into stars
 around each component's smallest id after a few rounds, however large a
 component is.  No step gathers an id's neighbours: they are only aggregated
-and joined.
+and joined, and an id with very many of them is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,21 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.hotkeys import look_up
 from tillbook.session import materialize
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, total: int) -> DataFrame:
     """Point the larger neighbours of every id at its smallest neighbour."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return (both.filter("b > a").join(least, "a")
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count_if(F.col("b") > F.col("a")).alias("n"))
+    return (look_up(both.filter("b > a"), least, total)
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, total: int) -> DataFrame:
     """Point every id and its smaller neighbours at the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = (links.join(least, "a").filter("b <> m")
+    least = links.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    moved = (look_up(links, least, total).filter("b <> m")
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
@@ -44,4 +45,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links, state[0]), state[0]), "links")

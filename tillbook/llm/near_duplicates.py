@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
+from tillbook.llm.hotkeys import look_up
 from tillbook.session import materialize
 
 HASH_SEED = 42
@@ -38,6 +40,8 @@ HASH_SEED = 42
 LEADERS = 4
 #: Reference fingerprints; one byte of the table each.
 PIVOTS = 8
+#: Fingerprints under one key that one task compares with those of other classes.
+KEY_PART = 50_000
 _SMALL_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -96,11 +100,13 @@ def link_fingerprints(found: DataFrame, max_bits: int) -> DataFrame:
     of links of at most ``max_bits`` bits."""
     own = F.col("f")
     listed = found.toDF("f").select("f", F.explode(_keys(own, max_bits)).alias("key"))
+    total = found.count() * comb(max_bits + 2, 2)
     leaders = (listed.groupBy("key")
-               .agg(F.count("*").alias("n"), *[F.min(F.struct(F.xxhash64("f", F.lit(i)), "f"))
-                                               .getField("f").alias(f"l{i}") for i in range(LEADERS)])
-               .filter("n > 1").drop("n"))
-    shared = materialize(listed.join(leaders, "key"), "fingerprints")
+               .agg(F.struct(*[F.min(F.struct(F.xxhash64("f", F.lit(i)), "f")).getField("f").alias(f"l{i}")
+                               for i in range(LEADERS)]).alias("leaders"), F.count("*").alias("n"))
+               .filter("n > 1"))
+    shared = materialize(look_up(listed, leaders, total).filter("leaders is not null")
+                         .select("key", "f", "leaders.*"), "fingerprints")
     near = reduce(Column.__or__, [_distance(own, F.col(f"l{i}")).between(1, max_bits)
                                   for i in range(LEADERS)])
     to_leaders = (shared.filter(near)
@@ -114,13 +120,19 @@ def link_fingerprints(found: DataFrame, max_bits: int) -> DataFrame:
     # classes are still to be compared, with all members under the key.
     mixed = (members.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"),
                                         F.min(F.struct(F.xxhash64("f", F.lit(0)), "c"))
-                                        .getField("c").alias("main"))
-             .filter("low < high").select("key", "main"))
-    members = materialize(members.join(mixed, "key").withColumn("t", _pivot_table(own)), "classes")
-    a, b = members.filter("c <> main").alias("a"), members.alias("b")
+                                        .getField("c").alias("main"), F.count("*").alias("n"))
+             .filter("low < high")
+             .select("key", F.struct("main", F.ceil(F.col("n") / KEY_PART).alias("parts")).alias("own"), "n"))
+    members = materialize(look_up(members, mixed, total).filter("own is not null")
+                          .select("key", "f", "c", "own.*", _pivot_table(own).alias("t")), "classes")
+    # A key with very many members is divided into parts; the members to be
+    # compared go to each of them.
+    a = members.filter("c <> main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("a")
+    b = members.withColumn("part", F.pmod(F.xxhash64("f"), "parts")).alias("b")
     apart = reduce(Column.__and__, [
         F.abs(F.col("a.t")[i] - F.col("b.t")[i]) <= max_bits for i in range(PIVOTS)])
-    between = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.c") != F.col("b.c")) & apart
+    between = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.part") == F.col("b.part"))
+                      & (F.col("a.c") != F.col("b.c")) & apart
                       & (_distance(F.col("a.f"), F.col("b.f")) <= max_bits))
                .select(F.col("a.c").alias("a"), F.col("b.c").alias("b")).distinct())
     return connected_components(classes.toDF("a", "b").union(between))
@@ -135,12 +147,13 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     Repeated rows give repeated results.  A null id is never a component's id
     unless no member has another.  Other columns are ignored."""
     own = materialize(docs.select("doc_id", fingerprint(F.col("text"), words).alias("f")), "simhash")
-    found = own.groupBy("f").agg(F.min("doc_id").alias("least"))
+    total = own.count()
+    found = materialize(own.groupBy("f").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")), "simhash")
     roots = link_fingerprints(found.select("f"), max_bits).toDF("f", "root")
-    found = found.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f"))
-    ids = found.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (own.join(found.join(ids, "root").select("f", "component_id"), "f")
-            .select("doc_id", F.col("f").alias("fingerprint"), "component_id"))
+    found = materialize(found.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f")), "simhash")
+    ids = found.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
+    found = materialize(look_up(found, ids, total).select("f", "component_id", "n"), "simhash")
+    return look_up(own, found, total).select("doc_id", F.col("f").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
