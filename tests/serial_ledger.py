@@ -72,7 +72,7 @@ def serial_post(folder: str) -> dict[int, tuple]:
     users = {u["id"] for u in load(folder, "pos_users")}
     sales = load(folder, "pos_sales")
     serials = invoice_state(sales)
-    high = max([s["id"] for s in sales] or [0])
+    high = max([0, *(s["id"] for s in sales), *(c["last_sale_id"] for c in load(folder, "pos_sale_counters"))])
     out = {}
     for r in distinct_ops(load(folder, "sale_requests"), ("create",)):
         items = r["items"]
@@ -149,15 +149,12 @@ def serial_amend(folder: str) -> dict[int, tuple]:
     lines: dict[int, list[dict]] = {}
     for line in load(folder, "pos_sale_items"):
         lines.setdefault(line["sale_id"], []).append(line)
-    seen: set[int] = set()
+    amended: set[int] = set()
     out = {}
     for r in distinct_ops(load(folder, "sale_requests"), ("update",)):
         sid, items = r["sale_id"], r["items"]
         method = method_of(r["payment_method"])
         reason, total = None, None
-        first = sid is None or sid not in seen
-        if sid is not None:
-            seen.add(sid)
         if sid is None or sid <= 0:
             reason = "INVALID_ID"
         elif not items:
@@ -168,7 +165,7 @@ def serial_amend(folder: str) -> dict[int, tuple]:
             reason = "INVALID_METHOD"
         elif sid not in sales:
             reason = "NOT_FOUND"
-        elif not first:
+        elif sid in amended:
             reason = "DUPLICATE_IN_BATCH"
         elif sales[sid]["is_finalized"] and r["actor_role"] != "admin":
             reason = "FINALIZED"
@@ -198,6 +195,7 @@ def serial_amend(folder: str) -> dict[int, tuple]:
                               for x in items]
         if reason is None:
             pay = whole(r["payment"] if r["payment"] is not None else 0.0)
+            amended.add(sid)
             out[r["seq"]] = (sid, True, None, total, pay - total)
         else:
             out[r["seq"]] = (sid, False, reason, None, None)

@@ -13,7 +13,7 @@ import pytest
 LEDGER_AND_INPUT_TABLES = [
     "pos_config", "pos_users", "pos_products", "pos_sales", "pos_sale_items", "pos_audit_logs",
     "sale_requests", "catalog_requests", "account_requests", "config_requests", "cart_events",
-    "product_searches",
+    "product_searches", "pos_sale_counters", "pos_audit_backlog",
 ]
 
 

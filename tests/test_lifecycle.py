@@ -122,7 +122,8 @@ def test_reports_prune_the_ingested_date_partitions(spark, scratch_dir):
     from tillbook.sources.tables import Ledger
     requests = read_table(spark, path, "sale_requests")
     stored, original = Ledger(spark, out), Ledger(spark, path)
-    posted = post_checkouts(requests, stored.products, stored.sales, stored.users, stored.items)
+    posted = post_checkouts(requests, stored.products, stored.sales, stored.users, stored.items,
+                            counters=original.sale_counters)
     baseline = ledger.post_checkouts(spark, path, os.path.join(scratch_dir, "post_base"))
     assert sorted(map(tuple, posted.outcomes.collect())) == \
         sorted(map(tuple, baseline.collect()))

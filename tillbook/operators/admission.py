@@ -100,6 +100,17 @@ def admit_in_order(demand: DataFrame, stock: DataFrame, materialize_input: bool
             .select("seq", F.col("refused").isNull().alias("accepted")))
 
 
+def claim_in_order(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests that each claim their values of ``keys``, decided in ``seq``
+    order: one is refused if an earlier accepted one claimed the same value of
+    the same key.  Returns ``(seq, accepted)``.  A value is stock of one piece."""
+    claims = requests.select("seq", F.explode(F.array(*[
+        F.concat(F.lit(f"{k} "), F.col(k).cast("string")) for k in keys])).alias("product_id"))
+    demand = claims.withColumn("delta", F.lit(1).cast("bigint")).withColumn("constrained", F.lit(True))
+    stock = claims.select("product_id").distinct().withColumn("stock", F.lit(1).cast("bigint"))
+    return admit_in_order(demand, stock)
+
+
 def stock_before(demand: DataFrame, accepted: DataFrame, stock: DataFrame) -> DataFrame:
     """Stock each (seq, product) row saw: current stock minus what the
     accepted baskets before it took.  ``accepted``: ``(seq, accepted)``;

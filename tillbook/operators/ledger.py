@@ -171,10 +171,19 @@ def high_water(df: DataFrame, col: str = "id") -> Column:
 
 
 def assign_ids(rows: DataFrame, table: DataFrame, order_col: str = "seq",
-               out_col: str = "id") -> DataFrame:
-    """Consecutive ids after the table's highest id, in ``order_col`` order."""
+               out_col: str = "id", highest: Column | None = None) -> DataFrame:
+    """Consecutive ids after the table's highest id (or ``highest``), in
+    ``order_col`` order."""
+    highest = high_water(table) if highest is None else highest
     return (consecutive_rank(rows, order_col, "__k")
-            .withColumn(out_col, high_water(table) + F.col("__k")).drop("__k"))
+            .withColumn(out_col, highest + F.col("__k")).drop("__k"))
+
+
+def last_sale_id(sales: DataFrame, counters: DataFrame | None) -> Column:
+    """The highest sale id ever given out.  After the last sales were voided
+    only the till's counter still knows it."""
+    stored = high_water(sales)
+    return stored if counters is None else F.greatest(stored, high_water(counters, "last_sale_id"))
 
 
 def _line_ids(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -204,14 +213,17 @@ def _stored_columns(sales: DataFrame, items: DataFrame) -> tuple[DataFrame, Data
 
 def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
                    users: DataFrame, items: DataFrame,
-                   tz: str = settings.SHOP_TIME_ZONE) -> LedgerChange:
+                   tz: str = settings.SHOP_TIME_ZONE,
+                   counters: DataFrame | None = None) -> LedgerChange:
     """Checkout requests (op ``create``) in ``seq`` order.
 
     Checks, first failure wins: EMPTY_CART, INVALID_ITEM, INVALID_USER,
     INVALID_METHOD; line by line UNKNOWN_PRODUCT or INSUFFICIENT_STOCK; then
     UNDERPAID, UNKNOWN_USER and INSUFFICIENT_STOCK for a product's lines
     together.  Accepted sales are appended as drafts with their lines
-    (unmerged, name and price copied) and stock goes down."""
+    (unmerged, name and price copied) and stock goes down.  Their ids go on
+    after the highest ever given out, which ``counters`` (readings of the
+    till's sale id counter) may know better than the stored sales."""
     sales, items = _stored_columns(sales, items)
     reqs = materialize(checkout_checks(distinct_requests(requests, ops=("create",))))
     valid = reqs.where(F.col("reason").isNull())
@@ -257,7 +269,8 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
 
     accepted = ruled.where("accepted")
     numbered = materialize(
-        number_invoices(assign_ids(accepted, sales, "seq", "sale_id"), sales, tz))
+        number_invoices(assign_ids(accepted, sales, "seq", "sale_id",
+                                   last_sale_id(sales, counters)), sales, tz))
     pay = whole_number(payment)
     outcome_cols = numbered.select("seq", "sale_id", "invoice_no", "total",
                                    (pay - F.col("total")).alias("change_amount"))
@@ -293,7 +306,7 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
     """Amendments (op ``update``) in ``seq`` order.
 
     Checks: INVALID_ID, EMPTY_CART, INVALID_ITEM, INVALID_METHOD, NOT_FOUND,
-    DUPLICATE_IN_BATCH (an earlier request names the same sale), FINALIZED
+    DUPLICATE_IN_BATCH (an earlier accepted request names the same sale), FINALIZED
     (unless the actor is an admin), UNKNOWN_PRODUCT (old or new line),
     INSUFFICIENT_STOCK (new quantity above stock plus the sale's old quantity,
     after earlier accepted amendments), UNDERPAID.  An accepted amendment
@@ -308,8 +321,6 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
     reqs = (reqs.withColumn("method", method)
             .join(stored, "sale_id", "left")
             .withColumn("found", F.coalesce("found", F.lit(False))))
-    reqs = first_per_key(reqs.where(F.col("sale_id").isNotNull()), ["sale_id"], "seq", "first") \
-        .unionByName(reqs.where(F.col("sale_id").isNull()).withColumn("first", F.lit(True)))
 
     valid_basket = _valid_basket(reqs)
     new_lines = price_lines(basket_lines(reqs.where(valid_basket)), products)
@@ -327,19 +338,21 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
     reqs = (reqs.join(old_unknown, "sale_id", "left").join(new_summary, "seq", "left")
             .withColumn("underpaid", whole_number(payment).isNull()
                         | (payment < F.col("total")) | F.col("total").isNull()))
-    pre_stock = first_reason(
+    request_reason = first_reason(
         (F.col("sale_id").isNull() | (F.col("sale_id") <= 0), "INVALID_ID"),
         (F.col("items").isNull() | (F.size("items") == 0), "EMPTY_CART"),
         (has_invalid_line(F.col("items")), "INVALID_ITEM"),
         (~F.col("method").isin(*settings.PAYMENT_METHODS), "INVALID_METHOD"),
-        (~F.col("found"), "NOT_FOUND"),
-        (~F.col("first"), "DUPLICATE_IN_BATCH"),
+        (~F.col("found"), "NOT_FOUND"))
+    sale_reason = first_reason(
         (F.coalesce(F.col("final_flag"), F.lit(False)) & (F.col("actor_role") != "admin")
          | (F.coalesce(F.col("final_flag"), F.lit(False)) & F.col("actor_role").isNull()),
          "FINALIZED"),
         (F.coalesce("old_unknown", F.lit(False)) | F.coalesce("new_unknown", F.lit(False)),
          "UNKNOWN_PRODUCT"))
-    reqs = materialize(reqs.withColumn("pre_reason", pre_stock))
+    reqs = materialize(reqs.withColumn("request_reason", request_reason)
+                       .withColumn("sale_reason", sale_reason)
+                       .withColumn("pre_reason", F.coalesce("request_reason", "sale_reason")))
     new_lines = materialize(new_lines)
 
     # Net demand per (seq, product): new minus old quantity; only products on
@@ -353,16 +366,25 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
            .select("seq", "product_id",
                    (F.coalesce("new_qty", F.lit(0)) - F.coalesce("old_qty", F.lit(0)))
                    .alias("delta"), F.col("new_qty").isNotNull().alias("constrained")))
-    candidates = reqs.where(F.col("pre_reason").isNull() & ~F.col("underpaid")).select("seq")
-    decided = admit_in_order(net.join(candidates, "seq", "left_semi"), stock_table(products))
+    candidates = reqs.where(F.col("pre_reason").isNull() & ~F.col("underpaid")).select("seq", "sale_id")
+    # A sale can be amended once: it counts as stock of one piece, under its
+    # negative id, which no product has.
+    amended = candidates.select("seq", (-F.col("sale_id")).alias("product_id"),
+                                F.lit(1).cast("bigint").alias("delta"), F.lit(True).alias("constrained"))
+    once = amended.select("product_id").distinct().withColumn("stock", F.lit(1).cast("bigint"))
+    decided = materialize(admit_in_order(net.join(candidates, "seq", "left_semi").unionByName(amended),
+                                         stock_table(products).unionByName(once)), "decided")
+    holders = (candidates.join(decided.where("accepted"), "seq", "left_semi")
+               .select("sale_id", F.col("seq").alias("amended_by")))
     seen = stock_before(net, decided, stock_table(products))
     short = (seen.where(F.col("constrained") & (F.col("delta") > F.col("available")))
              .groupBy("seq").agg(F.lit(True).alias("short")))
 
     ruled = materialize(
-        reqs.join(short, "seq", "left")
+        reqs.join(short, "seq", "left").join(holders, "sale_id", "left")
               .withColumn("reason", F.coalesce(
-                  "pre_reason", first_reason((F.col("short"), "INSUFFICIENT_STOCK"),
+                  "request_reason", F.when(F.col("seq") > F.col("amended_by"), F.lit("DUPLICATE_IN_BATCH")),
+                  "sale_reason", first_reason((F.col("short"), "INSUFFICIENT_STOCK"),
                                              (F.col("underpaid"), "UNDERPAID"))))
               .withColumn("accepted", F.col("reason").isNull()), "ruled")
     pay = whole_number(payment)

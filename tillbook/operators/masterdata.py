@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import settings
+from tillbook.operators.admission import claim_in_order
 from tillbook.operators.ledger import LedgerChange, assign_ids
 from tillbook.operators.numbering import first_per_key
 from tillbook.operators.validation import (clean_product_fields, clean_user_fields, first_reason,
                                            product_field_reason, user_missing_field)
+from tillbook.session import materialize
 from tillbook.sources import schemas
 from tillbook.sources.tables import distinct_requests
 
@@ -32,6 +34,21 @@ def _first_flag(df: DataFrame, key: str, eligible: F.Column, flag: str) -> DataF
     return yes.unionByName(no).drop("__eligible")
 
 
+def _settle_updates(reqs: DataFrame, key: str) -> DataFrame:
+    """Decide updates in order.  ``reqs`` has ``pre``, the reason that a request
+    fails by itself, and ``owned``, whether its ``key`` belongs to another row.
+    An accepted update claims its id and its key; adds the final ``reason``."""
+    reqs = materialize(reqs, "updates")
+    able = reqs.where(F.col("pre").isNull() & F.col("owned").isNull())
+    won = able.join(claim_in_order(able, ["id", key]).where("accepted"), "seq", "left_semi")
+    won = materialize(won.select("seq", "id", key), "claims")
+    reqs = (reqs.join(won.select("id", F.col("seq").alias("__id_by")), "id", "left")
+            .join(won.select(key, F.col("seq").alias("__key_by")), key, "left"))
+    return reqs.withColumn("reason", F.coalesce("pre", first_reason(
+        (F.col("seq") > F.col("__id_by"), "DUPLICATE_IN_BATCH"),
+        (F.col("owned").isNotNull() | (F.col("seq") > F.col("__key_by")), "DUPLICATE_KEY"))))
+
+
 # ---------------------------------------------------------------- products
 
 def create_products(requests: DataFrame, products: DataFrame) -> LedgerChange:
@@ -62,7 +79,7 @@ def create_products(requests: DataFrame, products: DataFrame) -> LedgerChange:
 def update_products(requests: DataFrame, products: DataFrame) -> LedgerChange:
     """Replace SKU, name, price and stock by id.  Checks: INVALID_ID,
     MISSING_FIELD, INVALID_PRICE, INVALID_STOCK, NOT_FOUND,
-    DUPLICATE_IN_BATCH (an earlier request names the id), DUPLICATE_KEY (SKU
+    DUPLICATE_IN_BATCH (an earlier accepted request names the id), DUPLICATE_KEY (SKU
     of another product before the run, or claimed by an earlier accepted
     request for another id)."""
     reqs = clean_product_fields(distinct_requests(requests, ops=("update",)))
@@ -70,20 +87,14 @@ def update_products(requests: DataFrame, products: DataFrame) -> LedgerChange:
     owners = products.select(F.col("sku").alias("clean_sku"), F.col("id").alias("owner"))
     reqs = (reqs.withColumn("field_reason", first_reason(*product_field_reason()))
             .join(ids, "id", "left"))
-    reqs = _first_flag(reqs, "id", F.col("id").isNotNull(), "first_for_id")
     other_owner = (reqs.select("seq", "id", "clean_sku").join(owners, "clean_sku", "inner")
                    .where(F.col("owner") != F.col("id"))
                    .select("seq").distinct().withColumn("owned", F.lit(True)))
     reqs = reqs.join(other_owner, "seq", "left")
     pre = first_reason((_bad_id(), "INVALID_ID"), (F.col("field_reason").isNotNull(), "FIELD"),
-                       (F.col("found").isNull(), "NOT_FOUND"),
-                       (~F.col("first_for_id"), "DUPLICATE_IN_BATCH"),
-                       (F.col("owned"), "DUPLICATE_KEY"))
-    reqs = reqs.withColumn("pre", pre)
-    reqs = _first_flag(reqs, "clean_sku", F.col("pre").isNull(), "claims")
-    ruled = reqs.withColumn("reason", F.when(F.col("pre") == "FIELD", F.col("field_reason"))
-                             .otherwise(F.coalesce("pre", F.when(~F.col("claims"),
-                                                                 F.lit("DUPLICATE_KEY")))))
+                       (F.col("found").isNull(), "NOT_FOUND"))
+    pre = F.when(pre == "FIELD", F.col("field_reason")).otherwise(pre)
+    ruled = _settle_updates(reqs.withColumn("pre", pre), "clean_sku")
     outcomes = ruled.select("seq", F.col("id").alias("product_id"),
                             F.col("reason").isNull().alias("accepted"), "reason")
     changes = ruled.where(F.col("reason").isNull()).select(
@@ -147,7 +158,6 @@ def update_users(requests: DataFrame, users: DataFrame) -> LedgerChange:
     ids = users.select("id", F.lit(True).alias("found"))
     owners = users.select(F.col("username").alias("clean_username"), F.col("id").alias("owner"))
     reqs = reqs.join(ids, "id", "left")
-    reqs = _first_flag(reqs, "id", F.col("id").isNotNull(), "first_for_id")
     other_owner = (reqs.select("seq", "id", "clean_username")
                    .join(owners, "clean_username", "inner")
                    .where(F.col("owner") != F.col("id"))
@@ -155,13 +165,8 @@ def update_users(requests: DataFrame, users: DataFrame) -> LedgerChange:
     reqs = reqs.join(other_owner, "seq", "left")
     pre = first_reason((_bad_id(), "INVALID_ID"),
                        (user_missing_field(F.lit(False)), "MISSING_FIELD"),
-                       (F.col("found").isNull(), "NOT_FOUND"),
-                       (~F.col("first_for_id"), "DUPLICATE_IN_BATCH"),
-                       (F.col("owned"), "DUPLICATE_KEY"))
-    reqs = reqs.withColumn("pre", pre)
-    reqs = _first_flag(reqs, "clean_username", F.col("pre").isNull(), "claims")
-    ruled = reqs.withColumn("reason", F.coalesce(
-        "pre", F.when(~F.col("claims"), F.lit("DUPLICATE_KEY"))))
+                       (F.col("found").isNull(), "NOT_FOUND"))
+    ruled = _settle_updates(reqs.withColumn("pre", pre), "clean_username")
     new_password = F.col("password").isNotNull() & (F.col("password") != "")
     outcomes = ruled.select("seq", F.col("id").alias("user_id"),
                             F.col("reason").isNull().alias("accepted"), "reason",

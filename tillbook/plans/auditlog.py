@@ -80,7 +80,7 @@ def change_audit_events(spark: SparkSession, data_dir: str, tz: str = settings.S
                            lambda: M.delete_users(accounts, led.users, led.sales, led.audit)),
                   accounts, 6, "DELETE_USER", "users", "user_id", None),
         _accepted(outcomes("post_checkouts", lambda: L.post_checkouts(
-            sales, led.products, led.sales, led.users, led.items, tz)),
+            sales, led.products, led.sales, led.users, led.items, tz, led.sale_counters)),
                   sales, 7, "CREATE_SALE", "sales", "sale_id", invoice),
         _accepted(amended, sales, 8, "UPDATE_SALE", "sales", "sale_id", invoice),
         _accepted(outcomes("finalize_sales", lambda: L.finalize_sales(sales, led.sales)),

@@ -3,8 +3,6 @@ WITH RECURSIVE r AS (
   SELECT DISTINCT ON (seq) * FROM sale_requests WHERE op = 'update' ORDER BY seq
 ), v AS (
   SELECT r.*, s.id IS NOT NULL AS found, COALESCE(s.is_finalized, false) AS final,
-         CASE WHEN r.sale_id IS NULL THEN 1
-              ELSE row_number() OVER (PARTITION BY r.sale_id ORDER BY r.seq) END AS id_rank,
          CASE WHEN r.payment_method IS NULL OR r.payment_method = '' THEN 'tunai'
               ELSE lower(r.payment_method) END AS method
   FROM r LEFT JOIN pos_sales s ON s.id = r.sale_id
@@ -37,16 +35,15 @@ WITH RECURSIVE r AS (
          WHEN len(list_filter(v.items, lambda x: NOT COALESCE(x.product_id > 0 AND x.qty > 0
               AND x.qty = floor(x.qty) AND x.qty < 9.2e18, false))) > 0 THEN 'INVALID_ITEM'
          WHEN v.method NOT IN ('tunai', 'qris') THEN 'INVALID_METHOD'
-         WHEN NOT v.found THEN 'NOT_FOUND'
-         WHEN v.id_rank > 1 THEN 'DUPLICATE_IN_BATCH'
-         WHEN v.final AND v.actor_role IS DISTINCT FROM 'admin' THEN 'FINALIZED'
-         WHEN NOT g.known THEN 'UNKNOWN_PRODUCT' END AS pre,
+         WHEN NOT v.found THEN 'NOT_FOUND' END AS pre,
+    CASE WHEN v.final AND v.actor_role IS DISTINCT FROM 'admin' THEN 'FINALIZED'
+         WHEN NOT g.known THEN 'UNKNOWN_PRODUCT' END AS sale_reason,
     row_number() OVER (ORDER BY v.seq) AS k
   FROM v LEFT JOIN g ON g.seq = v.seq
-), walk(k, seq, sale_id, reason, total, change_amount, stock) AS (
+), walk(k, seq, sale_id, reason, total, change_amount, stock, amended) AS (
   SELECT CAST(0 AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR),
          CAST(NULL AS BIGINT), CAST(NULL AS BIGINT),
-         (SELECT map_from_entries(list({'k': id, 'v': stock})) FROM pos_products)
+         (SELECT map_from_entries(list({'k': id, 'v': stock})) FROM pos_products), CAST([] AS BIGINT[])
   UNION ALL
   SELECT q.k, q.seq, q.sale_id, d.reason,
          CASE WHEN d.reason IS NULL THEN q.total END,
@@ -54,9 +51,11 @@ WITH RECURSIVE r AS (
          CASE WHEN d.reason IS NULL
               THEN map_concat(w.stock, map_from_entries(list_transform(q.needs,
                      lambda n: {'k': n.pid, 'v': CAST(w.stock[n.pid] + n.oq - n.nq AS BIGINT)})))
-              ELSE w.stock END
+              ELSE w.stock END,
+         CASE WHEN d.reason IS NULL THEN list_append(w.amended, q.sale_id) ELSE w.amended END
   FROM walk w JOIN req q ON q.k = w.k + 1,
        LATERAL (SELECT COALESCE(q.pre,
+         CASE WHEN list_contains(w.amended, q.sale_id) THEN 'DUPLICATE_IN_BATCH' END, q.sale_reason,
          CASE WHEN NOT list_bool_and(list_transform(q.needs,
               lambda n: NOT n.c OR n.nq <= w.stock[n.pid] + n.oq)) THEN 'INSUFFICIENT_STOCK' END,
          CASE WHEN q.pay <> floor(q.pay) OR q.pay < q.total THEN 'UNDERPAID' END) AS reason) d

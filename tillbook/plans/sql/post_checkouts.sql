@@ -41,7 +41,7 @@ WITH RECURSIVE r AS (
          CAST(0 AS BIGINT)
   UNION ALL
   SELECT q.k, q.seq, d.reason,
-         CASE WHEN d.reason IS NULL THEN (SELECT MAX(id) FROM pos_sales) + w.n_acc + 1 END,
+         CASE WHEN d.reason IS NULL THEN greatest((SELECT MAX(id) FROM pos_sales), (SELECT MAX(last_sale_id) FROM pos_sale_counters)) + w.n_acc + 1 END,
          CASE WHEN d.reason IS NULL THEN q.prefix || printf('%05d', COALESCE(w.serials[q.prefix], 0) + 1) END,
          CASE WHEN d.reason IS NULL THEN q.total END,
          CASE WHEN d.reason IS NULL THEN CAST(q.pay AS BIGINT) - q.total END,

@@ -36,6 +36,8 @@ SALE_ITEMS = _schema(("id", _L), ("sale_id", _L), ("product_id", _L), ("name", _
 AUDIT_LOGS = _schema(("id", _L), ("user_id", _L), ("username", _S), ("role", _S), ("action", _S),
                      ("entity", _S), ("entity_id", _S), ("details", _S), ("created_at", _TS))
 
+SALE_COUNTERS = _schema(("reading_id", _L), ("last_sale_id", _L), ("created_at", _TS))
+
 _REQUEST_HEAD = (("seq", _L), ("actor_id", _L), ("actor_role", _S), ("created_at", _TS))
 
 BASKET_LINE = T.StructType([T.StructField("product_id", _L, True), T.StructField("qty", _D, True)])
@@ -77,4 +79,11 @@ INPUT_TABLES: dict[str, T.StructType] = {
     "product_searches": PRODUCT_SEARCHES,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**LEDGER_TABLES, **INPUT_TABLES}
+# What the till noted beside its ledger: the sale id counter at each day's
+# close, and audit events that were delivered late.
+TILL_RECORDS: dict[str, T.StructType] = {
+    "pos_sale_counters": SALE_COUNTERS,
+    "pos_audit_backlog": AUDIT_LOGS,
+}
+
+ALL_TABLES: dict[str, T.StructType] = {**LEDGER_TABLES, **INPUT_TABLES, **TILL_RECORDS}

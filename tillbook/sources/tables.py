@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbook.sources import schemas
-
+from tillbook.sources.storage import is_missing_path
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -147,6 +147,20 @@ class Ledger:
     def audit(self) -> DataFrame:
         return self.table("pos_audit_logs")
 
+    def records(self, name: str) -> DataFrame:
+        """A table of the till's records beside the ledger; empty if the
+        folder has none."""
+        try:
+            return self.table(name)
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return self.spark.createDataFrame([], schemas.TILL_RECORDS[name])
+            raise
+
+    @property
+    def sale_counters(self) -> DataFrame:
+        return self.records("pos_sale_counters")
+
 
 def distinct_requests(requests: DataFrame, key: str = "seq", ops: tuple[str, ...] | None = None
                       ) -> DataFrame:

@@ -158,7 +158,7 @@ def stream_post_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
         else:
             sales, items = sales_digest(base.sales), items_digest(base.items)
             products = base.products
-        change = post_checkouts(batch, products, sales, base.users, items, tz)
+        change = post_checkouts(batch, products, sales, base.users, items, tz, base.sale_counters)
         new_sales, new_items = change.tables["new_sales"], change.tables["new_sale_items"]
         publish({"outcomes": change.outcomes,
                  "new_sales": new_sales,
