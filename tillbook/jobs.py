@@ -96,6 +96,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "seed_catalog_if_empty": lifecycle.seed_catalog_if_empty,
     "table_row_counts": lifecycle.table_row_counts,
     "assign_row_ids": lifecycle.assign_row_ids,
+    "missing_sales_without_void": accounts.missing_sales_without_void,
+    "user_sessions": accounts.user_sessions,
+    "bought_together": catalog.bought_together,
+    "open_sales_for_edit": documents.open_sales_for_edit,
+    "demand_forecast": reports.demand_forecast,
+    "backup_restore_drill": lifecycle.backup_restore_drill,
     "stream_audit_append": streams.stream_audit_append,
     "stream_post_sales": streams.stream_post_sales,
     "stream_hourly_revenue": streams.stream_hourly_revenue,

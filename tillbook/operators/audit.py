@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillbook import settings
 from tillbook.functions.clock import local_date
 from tillbook.functions.text import fold_ascii, is_hashed_credential, unicode_trim
-from tillbook.operators.numbering import consecutive_rank
+from tillbook.operators.numbering import consecutive_rank, prefix_sums
+from tillbook.operators.ordering import global_position
 
 AUDIT_COLUMNS = ["id", "user_id", "username", "role", "action", "entity", "entity_id", "details",
                  "created_at"]
@@ -170,3 +172,56 @@ def voided_sales_still_present(events: DataFrame, sales: DataFrame) -> DataFrame
     return (deleted.where(F.col("sale_id").isNotNull())
             .join(present, "sale_id", "inner")
             .select("event_id", "sale_id", "invoice_no", "deleted_at", "username"))
+
+
+#: Sale ids that one task looks through for gaps.
+GAP_BUCKET = 1 << 20
+
+
+def missing_sales_without_void(sales: DataFrame, counters: DataFrame, events: DataFrame) -> DataFrame:
+    """Runs of sale ids that were given out but are neither in the ledger nor
+    named by a ``DELETE_SALE`` event: ``first_id``, ``last_id``, ``missing_count``.
+
+    Ids that are accounted for end a run, so every run is the gap between two
+    neighbours among them.  Neighbours are found inside buckets of ids; only
+    each bucket's highest id is compared across buckets."""
+    highest = sales.select("id").unionByName(counters.select(F.col("last_sale_id").alias("id"))).agg(
+        F.coalesce(F.max("id"), F.lit(0)).alias("id"))
+    digits = unicode_trim("entity_id")
+    voided = (events.where((unicode_trim("action") == "DELETE_SALE") & digits.rlike("^[1-9][0-9]*$"))
+              .select(digits.try_cast("bigint").alias("id")))
+    end = highest.select(F.col("id") + 1)
+    known = (sales.select("id").unionByName(voided).where((F.col("id") > 0) & (F.col("id") < end.scalar()))
+             .unionByName(end.toDF("id")).distinct()
+             .withColumn("bucket", F.floor(F.col("id") / GAP_BUCKET)))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (known.groupBy("bucket").agg(F.max("id").alias("top"))
+              .select("bucket", F.coalesce(F.max("top").over(earlier), F.lit(0)).alias("before")))
+    previous = F.coalesce(F.lag("id").over(Window.partitionBy("bucket").orderBy("id")), F.col("before"))
+    return (known.join(before, "bucket").select((previous + 1).alias("first_id"), (F.col("id") - 1).alias("last_id"))
+            .withColumn("missing_count", F.col("last_id") - F.col("first_id") + 1)
+            .where("missing_count > 0"))
+
+
+def user_sessions(events: DataFrame) -> DataFrame:
+    """Each user's till sessions: from a login to the user's next logout or
+    login, or to the end of the log, with the number of events and of new
+    sales in between.
+
+    Events get their place in the order of users and times.  A running count of
+    logins numbers the sessions, and one of logouts tells what comes after a
+    session's end; both are split over tasks, however busy a user is."""
+    own = (events.where(F.col("user_id") > 0).dropDuplicates(["id"])
+           .select("id", "user_id", "created_at", F.coalesce(unicode_trim("action"), F.lit("")).alias("action")))
+    login, logout = F.col("action") == "LOGIN_SUCCESS", F.col("action") == "LOGOUT"
+    placed = global_position(own, ["user_id", "created_at", "id"])
+    numbered = prefix_sums(placed, ["user_id"], "position", {"session": login.cast("int")}, inclusive=True)
+    inside = (prefix_sums(numbered.where("session > 0"), ["user_id", "session"], "position",
+                          {"closed": logout.cast("int")}).where("closed = 0"))
+    return (inside.groupBy("user_id", "session")
+            .agg(F.max(F.when(login, F.col("id"))).alias("login_id"),
+                 F.max(F.when(login, F.col("created_at"))).alias("started_at"),
+                 F.max(F.when(logout, F.col("created_at"))).alias("logged_out_at"),
+                 F.count_if(~login & ~logout).alias("event_count"),
+                 F.count_if(F.col("action") == "CREATE_SALE").alias("sale_count"))
+            .select("login_id", "user_id", "started_at", "logged_out_at", "event_count", "sale_count"))

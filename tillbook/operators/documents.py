@@ -11,6 +11,8 @@ from tillbook.functions.text import (escape_html, format_local_time, format_rupi
                                      method_label, status_label)
 from tillbook.operators.numbering import consecutive_rank
 from tillbook.operators.reports import sales_with_cashier
+from tillbook.operators.validation import first_reason
+from tillbook.sources.tables import distinct_requests
 
 
 def config_pivot(config: DataFrame, default_name: str = settings.DEFAULT_APP_NAME,
@@ -121,3 +123,32 @@ def sale_detail(sales: DataFrame, items: DataFrame, users: DataFrame) -> DataFra
                     "payment", "change_amount",
                     F.coalesce("is_finalized", F.lit(False)).alias("is_finalized"), "created_at",
                     F.coalesce(F.col("items"), F.array().cast(line_type)).alias("items")))
+
+
+def open_sales_for_edit(requests: DataFrame, sales: DataFrame, items: DataFrame,
+                        users: DataFrame) -> DataFrame:
+    """Answers each amendment request with the sale as it stands and its lines in
+    id order, or with the reason that it can't be opened: INVALID_ID, NOT_FOUND,
+    or FINALIZED unless an admin asks.  Only requested sales and their lines
+    are joined and nested."""
+    reqs = distinct_requests(requests, ops=("update",)).select("seq", "sale_id", "actor_role")
+    asked = reqs.select("sale_id").where(F.col("sale_id") > 0).distinct()
+    line = F.struct("id", F.struct("product_id", "name", "price", "qty", "subtotal").alias("line"))
+    nested = (items.join(asked, "sale_id", "left_semi").groupBy("sale_id")
+              .agg(F.transform(F.array_sort(F.collect_list(line)), lambda x: x["line"]).alias("lines")))
+    cashiers = users.select(F.col("id").alias("user_id"), "username").dropDuplicates(["user_id"])
+    found = (sales.withColumnRenamed("id", "sale_id").join(asked, "sale_id", "left_semi")
+             .dropDuplicates(["sale_id"]).join(cashiers, "user_id", "left").join(nested, "sale_id", "left")
+             .select("sale_id", "invoice_no", F.coalesce("username", F.lit("-")).alias("cashier_name"),
+                     "payment_method", "total", "payment", F.col("lines").alias("items"),
+                     F.coalesce("is_finalized", F.lit(False)).alias("final"), F.lit(True).alias("found")))
+    answered = reqs.join(found, "sale_id", "left").withColumn("reason", first_reason(
+        (F.col("sale_id").isNull() | (F.col("sale_id") <= 0), "INVALID_ID"),
+        (F.col("found").isNull(), "NOT_FOUND"),
+        (F.col("final") & ~F.col("actor_role").eqNullSafe("admin"), "FINALIZED")))
+    opened = F.col("reason").isNull()
+    lines = F.coalesce("items", F.array().cast(found.schema["items"].dataType))
+    return answered.select(
+        "seq", "sale_id", "reason",
+        *[F.when(opened, F.col(c)).alias(c) for c in ("invoice_no", "cashier_name", "payment_method", "total", "payment")],
+        F.when(opened, lines).alias("items"))

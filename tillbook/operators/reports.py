@@ -507,3 +507,18 @@ def cashier_shift_summary(sales: DataFrame, users: DataFrame,
     return sales_with_cashier(agg, users).select(
         "user_id", "local_date", "cashier_name", "first_sale_at", "last_sale_at", "sale_count",
         "revenue", "open_drafts")
+
+
+def demand_forecast(products: DataFrame, items: DataFrame, sales: DataFrame, clock: Clock,
+                    weeks: int = 12) -> DataFrame:
+    """Units of each product to expect in the seven days after the clock's day:
+    its weekly mean over the last ``weeks`` weeks, that day included.  One
+    week's sales of a product are mostly chance, which the mean evens out."""
+    first = datetime.combine(clock.today - timedelta(days=7 * weeks - 1), time())
+    span = clock.local_range(first, datetime.combine(clock.today + timedelta(days=1), time()))
+    recent = in_range(sales, span, clock.tz).select(F.col("id").alias("sale_id"))
+    sold = (in_dates(items, span, clock.tz).join(recent, "sale_id", "left_semi")
+            .groupBy("product_id").agg(F.sum("qty").alias("units")))
+    return (products.select(F.col("id").alias("product_id")).join(sold, "product_id", "left")
+            .select("product_id", F.greatest(F.lit(0.0), F.coalesce("units", F.lit(0)) / F.lit(float(weeks)))
+                    .alias("forecast_units")))

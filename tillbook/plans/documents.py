@@ -13,7 +13,7 @@ from tillbook.operators import documents as D
 from tillbook.operators import reports as R
 from tillbook.session import new_run_dir
 from tillbook.sources.storage import write_report_csv
-from tillbook.sources.tables import Ledger
+from tillbook.sources.tables import Ledger, read_table
 
 
 def _sales_and_lines(led: Ledger, ids: Sequence[int] | None) -> tuple[DataFrame, DataFrame]:
@@ -85,3 +85,9 @@ def sale_detail(spark: SparkSession, data_dir: str, ids: Sequence[int] | None =
     """Each sale, or each in ``ids``, with its cashier name and nested lines."""
     led = Ledger(spark, data_dir)
     return D.sale_detail(*_sales_and_lines(led, ids), led.users)
+
+
+def open_sales_for_edit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale behind each amendment request, or why it stays closed."""
+    led = Ledger(spark, data_dir)
+    return D.open_sales_for_edit(read_table(spark, data_dir, "sale_requests"), led.sales, led.items, led.users)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,13 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = distinct_requests(read_table(spark, data_dir, "account_requests"), ops=("create",))
     return assign_ids(reqs.select("seq"), Ledger(spark, data_dir).users, "seq", "id") \
         .select("seq", F.col("id").cast("bigint").alias("id"))
+
+
+def backup_restore_drill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Back up the ledger, restore it from that backup alone, and compare the
+    restored tables with the source row by row."""
+    out_dir = (out_dir or new_run_dir(spark, "drill")).rstrip("/")
+    dataset_backup(spark, data_dir, f"{out_dir}/backup")
+    dataset_restore(spark, f"{out_dir}/backup", f"{out_dir}/restored", backup=True)
+    source, restored = _tables(spark, data_dir), _tables(spark, f"{out_dir}/restored")
+    return reduce(DataFrame.unionByName, [LC.compare_tables(n, source[n], restored[n]) for n in source])

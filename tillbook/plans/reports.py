@@ -210,3 +210,10 @@ def cashier_shift_summary(spark: SparkSession, data_dir: str,
     """First and last sale, sales, revenue and open drafts per cashier and day."""
     led = Ledger(spark, data_dir)
     return R.cashier_shift_summary(led.sales, led.users, tz)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of: str = settings.REPORT_AS_OF,
+                    tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Units of each product to expect in the coming week, for ordering stock."""
+    led = Ledger(spark, data_dir)
+    return R.demand_forecast(led.products, led.items, led.sales, _clock(as_of, tz))

@@ -88,3 +88,17 @@ def table_row_counts(tables: dict[str, DataFrame], sku_prefix: str = "BRG-") ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def compare_tables(name: str, source: DataFrame, restored: DataFrame) -> DataFrame:
+    """One row: the row counts of both tables, and the rows that only one of
+    them has.  Copies are matched one to one, and null equals null."""
+    sides = source.withColumn("__side", F.lit(1)).unionByName(restored.withColumn("__side", F.lit(-1)))
+    each = sides.groupBy(*source.columns).agg(F.count_if(F.col("__side") == 1).alias("a"),
+                                              F.count_if(F.col("__side") == -1).alias("b"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return each.select("a", "b").agg(
+        total(F.col("a")).alias("row_count"), total(F.col("b")).alias("restored_count"),
+        total(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("lost_rows"),
+        total(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("added_rows")
+    ).select(F.lit(name).alias("table_name"), "*")
