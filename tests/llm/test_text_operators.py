@@ -73,6 +73,21 @@ def test_token_counts_of_every_prefix(spark):
     assert rows[2]["kept_chars"] == max(i for i in range(600) if size(long[:i]) <= 100)
 
 
+def test_a_budget_can_end_inside_a_long_word():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    own = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+    rng = random.Random(7)
+    counts = PrefixCounts(own)
+    for signs in ("漢字仮名交国中日本人大", "漢字。、国中", "สวัดีครบผม", "aB1c2C/+", "etaoin", "=", "e\u0301\u0323a"):
+        text = "".join(rng.choice(signs) for _ in range(700)) + "<|endoftext|>" + signs * 3
+        sizes = [len(own.encode(text[:i], add_special_tokens=False)) for i in range(len(text) + 1)]
+        for budget in (0, 1, sizes[-1] // 3, sizes[700], sizes[-1] - 1):
+            kept = max(i for i, n in enumerate(sizes) if n <= budget)
+            assert counts.within(text, budget) == (sizes[-1], kept), (signs, budget)
+
+
 def test_leaks_are_found_in_spite_of_edits(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9)))

@@ -8,13 +8,20 @@ budgets are then answered from the table, without encoding the text again.
 
 This holds for tokenizers that never join characters across white space and
 drop the white space itself.
+
+A word can be a whole document, as in scripts without spaces.  Where a budget
+ends inside a long word, only the piece of it that the tokenizer's model is given
+there is looked at.  If that piece is long too, its prefixes are counted in one
+pass (see ``MergeCounts``).
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
+from unicodedata import combining
 
 import numpy as np
 import pandas as pd
@@ -22,17 +29,71 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: Words whose counts a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
-#: A longer word is not cut: a budget that ends inside it ends before it.
-LONGEST_CUT_WORD = 256
+#: In so many characters the prefixes are counted one by one.
+SHORT_CUT = 256
 _SPACES = re.compile("[\t-\r\x85\xa0\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(0xC0, 0xD7),
                              *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
+class MergeCounts:
+    """Counts the tokens of every prefix of one piece, for byte-pair models.
+
+    A row of tokens is what the model makes of a text if it is for each two
+    neighbours.  The last token of a prefix is thus the one that fits the last
+    token of the prefix before it, and counts follow from shorter prefixes."""
+
+    def __init__(self, model: BPE, spec: dict) -> None:
+        self.whole, self.suffix = model, spec["end_of_word_suffix"] or ""
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["merges"]]
+        self.open = BPE(spec["vocab"], merges)  # for text that goes on after its last token
+        self.vocab = frozenset(spec["vocab"])
+        self.longest = max(map(len, self.vocab))
+        self.fits = lru_cache(REMEMBERED_WORDS)(self._fits)
+
+    def _fits(self, before: str, token: str, ends: bool) -> bool:
+        """Whether the model leaves the two tokens as they are."""
+        made = (self.whole if ends else self.open).tokenize(before + token)
+        return [t.value for t in made] == [*filter(None, [before]), token + self.suffix * ends]
+
+    def _last(self, signs: str, last: list[str], ends: bool) -> str:
+        """The last token of ``signs``; ``last`` has those of its prefixes."""
+        n = len(signs)
+        return next(signs[k:] for k in range(n - 1, max(-1, n - self.longest - 1), -1)
+                    if signs[k:] + self.suffix * ends in self.vocab and self.fits(last[k], signs[k:], ends))
+
+    def within(self, text: str, budget: int, spell: Callable[[str], str]) -> int:
+        """The length of the longest prefix with at most ``budget`` tokens.
+        ``spell`` gives the model's signs for a part of the text."""
+        # Of every prefix of the signs: its last token and number of tokens.
+        signs, last, counts = "", [""], [0]
+        start = settled = best = 0
+        for i in range(1, len(text) + 1):
+            # A character can change the ones before it, as accents do.
+            if i - start > 1 and spell(text[start:i]) == spell(text[start:i - 1]) + spell(text[i - 1]) \
+                    and not combining(text[i - 1]):
+                start, settled = i - 1, len(signs)
+                if min(counts[-self.longest:]) >= budget:
+                    break
+            signs = signs[:settled]
+            del last[settled + 1:], counts[settled + 1:]
+            for sign in spell(text[start:i]):
+                signs += sign
+                tail = signs[-self.longest:]
+                last.append(self._last(tail, last[len(signs) - len(tail):], False))
+                counts.append(counts[len(signs) - len(last[-1])] + 1)
+            tail = signs[-self.longest:]
+            end = self._last(tail, last[len(signs) - len(tail):], True)
+            if counts[len(signs) - len(end)] < budget:
+                best = i
+        return best
+
+
 class PrefixCounts:
     """Counts the tokens of texts and of their prefixes."""
 
@@ -104,10 +165,47 @@ class PrefixCounts:
         k = int(np.searchsorted(ends, budget, side="right"))
         before, cut = int(ends[k - 1]) if k else 0, words[k]
         kept = sum(map(len, words[:k])) + k
-        if len(cut) <= LONGEST_CUT_WORD:
-            self.learn({cut[:i] for i in range(len(cut))})
-            kept += max(i for i in range(len(cut)) if before + self.counts[cut[:i]] <= budget)
-        return total, kept
+        return total, kept + self._cut(cut, budget - before)
+
+    @cached_property
+    def _merges(self) -> MergeCounts | None:
+        """Counts inside long pieces, if the model does nothing but merge."""
+        spec = json.loads(self.tokenizer.to_str())["model"]
+        plain = spec["type"] == "BPE" and not any(map(spec.get, (
+            "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")))
+        return MergeCounts(self.tokenizer.model, spec) if plain else None
+
+    def _cut(self, word: str, budget: int) -> int:
+        """The length of the longest prefix with at most ``budget`` tokens, of a
+        word that has more."""
+        start = 0
+        size = lambda part: len(self.tokenizer.encode(part, add_special_tokens=False))
+        if len(word) > SHORT_CUT:
+            found = self.tokenizer.encode(word, add_special_tokens=False)
+            pieces, places = found.word_ids, found.offsets
+            first = pieces.index(pieces[budget])
+            start, end = places[first][0], max(b for p, (_, b) in zip(pieces, places) if p == pieces[budget])
+            if found.ids[budget] in self.tokenizer.get_added_tokens_decoder():
+                # Without its last character it is text like any other.
+                part = word[:end - 1]
+                return len(part) if size(part) <= budget else self._cut(part, budget)
+            marks = next((i for i in range(end, len(word)) if not combining(word[i])), len(word)) - end
+            # Accents after the piece may take fewer tokens if some are cut off.
+            for i in range(end + marks, end - 1, -1) if marks else ():
+                if size(word[:i]) <= budget:
+                    return i
+            if end - start > SHORT_CUT:
+                part, budget = word[start:end], budget - first
+                if self._merges:
+                    return start + self._merges.within(part, budget, lambda t: "".join(self._pieces(t)))
+                return start + next(i for i in range(len(part) - 1, -1, -1) if size(part[:i]) <= budget)
+            first = next(k for k in range(first + 1) if places[k][0] >= end - SHORT_CUT
+                         and (k == first or not combining(word[places[k][0]]))
+                         and (not k or pieces[k - 1] != pieces[k]))
+            start, budget = places[first][0], budget - first
+            word = word[start:end]
+        self.learn({word[:i] for i in range(len(word))})
+        return start + max(i for i in range(len(word)) if self.counts[word[:i]] <= budget)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> str:
