@@ -10,6 +10,7 @@ import pytest
 pytest.importorskip("tillbook.llm.jobs")
 
 from tillbook.llm.components import connected_components
+from tillbook.llm.decontamination import find_leaks, without_leaks
 from tillbook.llm.hotkeys import look_up
 from tillbook.llm.mixing import SplittingTree, fill_targets, first_words, mixed_documents, plan_mix
 from tillbook.llm.near_duplicates import (keep_one_of_each, link_fingerprints, near_duplicates,
@@ -87,6 +88,23 @@ def test_near_duplicates_group_copies_and_keep_one(spark):
     assert simhash(None, 4) == simhash(" ", 4) == 0
 
 
+def test_stages_tell_documents_without_own_ids_apart(spark):
+    rng = random.Random(11)
+    prose = lambda: " ".join(f"w{rng.randrange(3000)}" for _ in range(300))
+    texts = [prose() for _ in range(6)]
+    rows = [(None, t, "a") for t in texts[:3]] + [(7, t, "a") for t in texts[3:]]
+    docs = spark.createDataFrame(rows + [rows[0], rows[3]], "doc_id long, text string, source string")
+    kept = keep_one_of_each(docs, near_duplicates(docs, 4, 4))
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+
+    bench = spark.createDataFrame([(1, texts[0][:200]), (2, texts[3][:200])], "item_id long, text string")
+    clean = without_leaks(docs, find_leaks(docs, bench))
+    assert sorted(r["text"] for r in clean.collect()) == sorted(texts[1:3] + texts[4:])
+
+    mixed = mixed_documents(docs, plan_mix(docs, lambda sources: [1.0], 2, 2)).collect()
+    assert Counter(r["text"] for r in mixed) == Counter(2 * [r[1] for r in rows + [rows[0], rows[3]]])
+
+
 def test_targets_share_out_what_capped_sources_leave():
     assert fill_targets([100, 100, 100], [3, 1, 2], 450, 2) == [200, 250 / 3, 500 / 3]
     assert fill_targets([10, 1000], [3, 1], 600, 2) == [20, 580]

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.rowkeys import row_key
+
 WORD = re.compile(r"[^\W_]+")
 _OTHER_SIGNS = re.compile(r"[^\w\x00-\x7f]+")
 _ASCII_SIGNS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -134,12 +136,13 @@ class PassageFinder:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per copy of a benchmark item in a document: ``doc_id``,
-    ``item_id``, ``distance`` and the copy's ``start`` and ``end`` in the text.
+    ``item_id``, ``distance``, the copy's ``start`` and ``end`` in the text, and
+    the document's ``row_key``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Null, empty and short items and null and empty texts match
     nothing.  Items with equal text are reported under their smallest id;
-    repeated documents are reported each.  Other columns are ignored.
+    repeated documents are reported each.  Other columns only count for the key.
 
     Items are grouped by size, and the documents are searched once for each
     group, so that a benchmark of any size fits into the tasks."""
@@ -149,8 +152,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .groupBy("t").agg(F.min("item_id").alias("item_id")))
     size = items.agg(F.sum(F.length("t"))).first()[0] or 0
     groups = -(-size // GROUP_CHARACTERS)
-    schema = "doc_id long, item_id long, distance int, start int, end int"
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    schema = "doc_id long, item_id long, distance int, start int, end int, row_key string"
+    texts = docs.select(F.col("doc_id").cast("long"), "text", row_key(docs).alias("row_key"))
 
     def search(group: int) -> DataFrame:
         own = items.filter(F.pmod(F.xxhash64("t"), F.lit(groups)) == group)
@@ -159,9 +162,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             finder = PassageFinder(rows)
             for batch in batches:
-                found = [(i, *hit) for i, text in zip(batch["doc_id"], batch["text"])
+                found = [(i, *hit, key) for i, text, key in zip(batch["doc_id"], batch["text"], batch["row_key"])
                          for hit in finder.find(text)]
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "distance", "start", "end"])
+                yield pd.DataFrame(found, columns=["doc_id", "item_id", "distance", "start", "end", "row_key"])
 
         return texts.mapInPandas(find, schema)
 
@@ -171,5 +174,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The documents that hold no copy of a benchmark item, with all columns."""
-    found = leaks.select(F.col("doc_id").alias("__leaked")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("__leaked")), "left_anti")
+    found = leaks.select(F.col("row_key").alias("__leaked")).distinct()
+    return docs.join(found, row_key(docs) == F.col("__leaked"), "left_anti")

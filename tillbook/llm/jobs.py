@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in documents, small edits allowed."""
-    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("row_key")
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,5 +141,5 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
-    found = near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, MOST_BITS)
+    found = near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, MOST_BITS).drop("root", "row_key")
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillbook.llm.rowkeys import row_key
+
 #: Parts that a source's random order is divided into for running sums.
 ORDER_PARTS = 4096
 
@@ -112,8 +114,8 @@ def plan_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
              most_repeats: int, block_words: int = 4096, shard_words: int = 4_000_000,
              seed: int = 0) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``source``, ``text``): ``doc_id``,
-    ``source``, ``size`` in words, ``source_size``, the source's ``target`` and
-    ``draws``, an array of (shard, place, words), one for each time that the mix
+    ``source``, ``size`` in words, ``source_size``, the source's ``target``, the
+    row's ``row_key`` and ``draws``, an array of (shard, place, words), one for each time that the mix
     takes the document.
 
     ``weights`` gets the sources in code-point order, null last, and returns
@@ -121,9 +123,10 @@ def plan_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
     driver.  The mix has ``total_share`` times the words of all documents.
     Only the last document that is drawn from a source can be taken in part:
     its first words.  Null and empty texts are never drawn.  Repeated rows
-    count as documents of their own; other columns are ignored."""
+    count as documents of their own; other columns only count for the key."""
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
-                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("__place"))
+                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("__place"),
+                        row_key(docs).alias("row_key"))
     found = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["n"] for r in found]
@@ -153,7 +156,7 @@ def plan_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
 
     return (laid.withColumn("__draws", draws)
             .withColumn("__shards", shards("__source", F.col("__draws.block")))
-            .select("doc_id", "source", "size", "source_size", "target", F.zip_with(
+            .select("doc_id", "source", "size", "source_size", "target", "row_key", F.zip_with(
                 "__shards", "__draws", lambda s, d: F.struct(
                     s.alias("shard"), d["place"].alias("place"), d["words"].alias("words"))).alias("draws")))
 
@@ -167,13 +170,14 @@ def first_words(text: Column, words: Column) -> Column:
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: the columns of ``docs`` with ``mix_shard`` and
     ``mix_place``, one row for each time that a document is taken.  Shards are
-    laid out one after the other, each shuffled within.  Rows that share an id
-    are taken alike."""
-    taken = (plan.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("__id"), "size", F.explode("draws").alias("draw"))
-             .select("__id", "draw.*", (F.col("draw.words") < F.col("size")).alias("__part")))
+    laid out one after the other, each shuffled within.  Of rows that are equal
+    in every column, one stands for all and is taken as often as they are."""
+    taken = (plan.select(F.col("row_key").alias("__key"), "size", F.explode("draws").alias("draw"))
+             .select("__key", "draw.*", (F.col("draw.words") < F.col("size")).alias("__part")))
+    single = docs.withColumn("__row", row_key(docs)).dropDuplicates(["__row"])
     text = F.when(F.col("__part"), first_words(F.col("text"), F.col("words"))).otherwise(F.col("text"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+    return (single.join(taken, F.col("__row") == F.col("__key"))
             .withColumn("text", text)
             .withColumnsRenamed({"shard": "mix_shard", "place": "mix_place"})
-            .drop("__id", "__part", "words")
+            .drop("__row", "__key", "__part", "words")
             .repartitionByRange("mix_shard", "mix_place").sortWithinPartitions("mix_shard", "mix_place"))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
 from tillbook.llm.hotkeys import look_up
+from tillbook.llm.rowkeys import row_key
 from tillbook.session import materialize
 
 HASH_SEED = 42
@@ -140,28 +141,33 @@ def link_fingerprints(found: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """One row per row of ``docs`` (``doc_id`` long, ``text``): ``doc_id``,
-    ``fingerprint`` and ``component_id``, the smallest id that is reachable
-    over links of at most ``max_bits`` bits.
+    ``fingerprint``, ``component_id``, the smallest id that is reachable over
+    links of at most ``max_bits`` bits, ``root``, a fingerprint that only this
+    component has, and the row's ``row_key``.
 
     Null, empty and blank texts have fingerprint 0 and are linked like others.
     Repeated rows give repeated results.  A null id is never a component's id
-    unless no member has another.  Other columns are ignored."""
-    own = materialize(docs.select("doc_id", fingerprint(F.col("text"), words).alias("f")), "simhash")
+    unless no member has another: components without any id differ in their
+    ``root``.  Other columns only count for the key."""
+    own = materialize(docs.select("doc_id", fingerprint(F.col("text"), words).alias("f"),
+                                  row_key(docs).alias("row_key")), "simhash")
     total = own.count()
     found = materialize(own.groupBy("f").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")), "simhash")
     roots = link_fingerprints(found.select("f"), max_bits).toDF("f", "root")
     found = materialize(found.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f")), "simhash")
     ids = found.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
-    found = materialize(look_up(found, ids, total).select("f", "component_id", "n"), "simhash")
-    return look_up(own, found, total).select("doc_id", F.col("f").alias("fingerprint"), "component_id")
+    found = materialize(look_up(found, ids, total)
+                        .select("f", F.struct("component_id", "root").alias("c"), "n"), "simhash")
+    return look_up(own, found, total).select("doc_id", F.col("f").alias("fingerprint"), "c.*", "row_key")
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The document with the smallest id of each component, with all columns
-    of ``docs``; where rows repeat that id, one of them."""
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count()
-    once = kept.filter("count = 1 and doc_id is not null").select(F.col("doc_id").alias("__id"))
-    again = kept.filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("__id"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id"))
-    return (docs.join(once, F.col("doc_id") == F.col("__id"), "left_semi")
-            .unionByName(docs.join(again, same, "left_semi").dropDuplicates(["doc_id"])))
+    of ``docs``; where several rows of a component have that id, or none has
+    an id, one of them."""
+    kept = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min("row_key").alias("__key"), F.count("*").alias("n")))
+    keyed = docs.withColumn("__row", row_key(docs))
+    once, again = (keyed.join(kept.filter(rows).select("__key"), F.col("__row") == F.col("__key"), "left_semi")
+                   for rows in ("n = 1", "n > 1"))
+    return once.unionByName(again.dropDuplicates(["__row"])).drop("__row")
