@@ -113,6 +113,14 @@ def test_leaks_are_found_in_spite_of_edits(spark):
     assert decontamination.find_leaks(clash, bench.limit(0)).count() == 0
 
 
+def test_short_items_match_whole_words_only(spark):
+    docs = spark.createDataFrame([(1, "So: what is 7 x 8? Easy."), (2, "what is 7 x 80"), (3, "somewhat is 7 x 8"),
+                                  (4, "What is 7 x 8"), (5, "what is 7 y 8"), (6, "56")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is 7 x 8?"), (2, "?!"), (3, "56")], "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench).select("doc_id", "item_id", "distance", "start", "end").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 0, 4, 17), (4, 1, 0, 0, 13), (6, 3, 0, 0, 2)]
+
+
 def test_bit_parallel_distance_equals_the_table():
     rng = random.Random(5)
     for _ in range(60):

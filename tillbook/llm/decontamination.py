@@ -27,7 +27,7 @@ _OTHER_SIGNS = re.compile(r"[^\w\x00-\x7f]+")
 _ASCII_SIGNS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 #: One error is allowed for so many characters of an item.
 CHARACTERS_PER_ERROR = 14
-#: Items of fewer characters are no evidence of a leak and are left out.
+#: Items of fewer characters only match whole words, without any error.
 LEAST_CHARACTERS = 25
 #: Items are searched for in groups of so many characters, which bounds the
 #: size of what is sent to each task.
@@ -92,7 +92,8 @@ def _item(item_id: int, text: str) -> _Item:
     masks: dict[str, int] = {}
     for i, ch in enumerate(text):
         masks[ch] = masks.get(ch, 0) | 1 << i
-    return _Item(item_id, text, len(text) // CHARACTERS_PER_ERROR, masks)
+    budget = len(text) // CHARACTERS_PER_ERROR if len(text) >= LEAST_CHARACTERS else 0
+    return _Item(item_id, text, budget, masks)
 
 
 class PassageFinder:
@@ -116,13 +117,16 @@ class PassageFinder:
         copy within the item's budget; copies of one item don't overlap."""
         own = normalise(text)
         hits = sorted({(n, last + 1 - end) for last, places in self.pieces.iter(own)
-                       for n, end in places}) if len(own) >= LEAST_CHARACTERS // 2 else []
+                       for n, end in places}) if self.items else []
         out = []
         searched = (-1, 0)  # an item, and up to where its copies can't start any more
         for n, start in hits:
             item = self.items[n]
             if (n, start) < searched:
                 continue
+            after = start + len(item.text)
+            if len(item.text) < LEAST_CHARACTERS and (own[max(0, start - 1):start] + own[after:after + 1]).strip():
+                continue
             low, high = max(0, start - item.budget), start + len(item.text) + item.budget
             distance, end = item.best_match(own[low:high])
             if distance <= item.budget:
@@ -140,15 +144,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the document's ``row_key``.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``.  Null, empty and short items and null and empty texts match
-    nothing.  Items with equal text are reported under their smallest id;
-    repeated documents are reported each.  Other columns only count for the key.
+    ``text``.  Null and empty items and texts match nothing; short items match
+    whole words only.  Items with equal text are reported under their smallest
+    id; repeated documents are reported each.  Other columns only count for the
+    key.
 
     Items are grouped by size, and the documents are searched once for each
     group, so that a benchmark of any size fits into the tasks."""
     letters = F.udf(lambda text: normalise(text), "string")
     items = (benchmark.select("item_id", letters("text").alias("t"))
-             .filter(F.length("t") >= LEAST_CHARACTERS)
+             .filter("t <> ''")
              .groupBy("t").agg(F.min("item_id").alias("item_id")))
     size = items.agg(F.sum(F.length("t"))).first()[0] or 0
     groups = -(-size // GROUP_CHARACTERS)
