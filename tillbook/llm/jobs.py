@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import language, quality, toxicity
+from tillbook.llm.alignment import align_tokens
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.extraction import extract_main_text
+from tillbook.llm.hosts import judge_hosts
 from tillbook.llm.mixing import plan_mix
 from tillbook.llm.near_duplicates import near_duplicates
 from tillbook.llm.samples import fold, sample_classes
@@ -143,3 +145,23 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
     found = near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, MOST_BITS).drop("root", "row_key")
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def judge_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality measures of every document, and whether it and its source
+    pass the quality rules."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return judge_hosts(docs, "source").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "host_rate")
+
+
+def align_tokenizers(spark: SparkSession, folder: str, byte_level: str | None = None,
+                     pieces: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, with a
+    digest of the groups.  The tokenizers' files are by default the byte-level
+    and the piece tokenizer in the folder that TOKENIZER_DIR names."""
+    a = byte_level or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    b = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    digest = lambda spelled: F.when(spelled == "", "").otherwise(F.sha2(spelled, 256))
+    return align_tokens(_table(spark, folder, "documents"), a, b, digest).withColumnRenamed("groups", "groups_sha256")
