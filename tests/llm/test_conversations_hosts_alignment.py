@@ -116,7 +116,7 @@ def test_rates_of_small_hosts_are_drawn_to_the_common_rate(spark):
 def plain_alignment(texts, a_file, b_file):
     a_tok, b_tok = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
     a_tok.encode_special_tokens = True
-    known = alignment.WordAligner(a_file, b_file)
+    known = alignment.TokenizerPair(a_file, b_file)
     found, uses = [], Counter()
     for text in texts:
         a = a_tok.encode(" " + text, add_special_tokens=False).ids if text else []
