@@ -237,3 +237,104 @@ def serial_cart_replay(folder: str) -> dict[tuple[int, int], int]:
         elif op == "remove":
             cart.pop(p, None)
     return {(c, p): q for c, cart in carts.items() for p, q in cart.items()}
+
+
+def serial_requests(folder: str, follow: dict[int, bool] | None = None) -> tuple[dict[int, tuple], dict]:
+    """All four kinds of request in one order, against the ledger that earlier
+    accepted ones left.  Returns the outcomes by ``seq`` and the ledger
+    afterwards: ``stock``, ``sales`` and ``lines``.  ``follow``: decisions to go
+    on from instead of the ones just made."""
+    products = {p["id"]: p for p in load(folder, "pos_products")}
+    stock = {i: p["stock"] for i, p in products.items()}
+    users = {u["id"] for u in load(folder, "pos_users")}
+    sales = {s["id"]: s for s in load(folder, "pos_sales")}
+    high = max([0, *sales, *(c["last_sale_id"] for c in load(folder, "pos_sale_counters"))])
+    lines: dict[int, list[dict]] = {}
+    for x in load(folder, "pos_sale_items"):
+        lines.setdefault(x["sale_id"], []).append(x)
+    numbered: dict[str, dict[int, int]] = {}
+    for s in sales.values():
+        prefix, _, serial = s["invoice_no"].rpartition("/")
+        numbered.setdefault(prefix + "/", {})[s["id"]] = int(serial)
+
+    def basket_reason(items, method, payment, held, actor=None):
+        """The reason of a create (with ``actor``) or update, and the total."""
+        for x in items:
+            if x["product_id"] not in products:
+                return "UNKNOWN_PRODUCT", None
+            if whole(x["qty"]) > stock[x["product_id"]] + held.get(x["product_id"], 0):
+                return "INSUFFICIENT_STOCK", None
+        total = sum(products[x["product_id"]]["price"] * whole(x["qty"]) for x in items)
+        need: dict[int, int] = {}
+        for x in items:
+            need[x["product_id"]] = need.get(x["product_id"], 0) + whole(x["qty"])
+        short = any(q > stock[p] + held.get(p, 0) for p, q in need.items())
+        underpaid = whole(payment) is None or payment < total
+        if actor is None:
+            return ("INSUFFICIENT_STOCK" if short else "UNDERPAID" if underpaid else None), total
+        return ("UNDERPAID" if underpaid else "UNKNOWN_USER" if actor not in users
+                else "INSUFFICIENT_STOCK" if short else None), total
+
+    out = {}
+    for r in distinct_ops(load(folder, "sale_requests"), ("create", "update", "finalize", "void")):
+        op, sid, items = r["op"], r["sale_id"], r["items"]
+        method, payment = method_of(r["payment_method"]), r["payment"] if r["payment"] is not None else 0.0
+        basket = ("EMPTY_CART" if not items else "INVALID_ITEM" if not all(map(line_ok, items)) else None)
+        bad_id = "INVALID_ID" if sid is None or sid <= 0 else None
+        bad_method = None if method in ("tunai", "qris") else "INVALID_METHOD"
+        old = lines.get(sid, [])
+        unknown = "UNKNOWN_PRODUCT" if any(x["product_id"] not in products for x in old) else None
+        missing = "NOT_FOUND" if sid not in sales else None
+        total = None
+        if op == "create":
+            reason = basket or ("INVALID_USER" if r["actor_id"] is None or r["actor_id"] <= 0 else None) or bad_method
+            if reason is None:
+                reason, total = basket_reason(items, method, payment, {}, r["actor_id"])
+        elif op == "update":
+            reason = bad_id or basket or bad_method or missing
+            if reason is None and sales[sid]["is_finalized"] and r["actor_role"] != "admin":
+                reason = "FINALIZED"
+            if reason is None and any(x["product_id"] not in products for x in items):
+                reason = "UNKNOWN_PRODUCT"
+            reason = reason or unknown
+            if reason is None:
+                held: dict[int, int] = {}
+                for x in old:
+                    held[x["product_id"]] = held.get(x["product_id"], 0) + x["qty"]
+                reason, total = basket_reason(items, method, payment, held)
+        elif op == "finalize":
+            reason = bad_id or missing
+        else:
+            reason = ("FORBIDDEN" if r["actor_role"] != "admin" else None) or bad_id or missing or unknown
+        accepted = reason is None
+        if follow is not None and r["seq"] in follow:
+            accepted = follow[r["seq"]] and (op == "create" or sid in sales) and (
+                op not in ("create", "update") or basket is None and all(x["product_id"] in products for x in items))
+        out[r["seq"]] = (op, reason is None, reason, None if op == "create" else sid, None, None, None)
+        if not accepted:
+            continue
+        if op in ("update", "void"):
+            for x in old:
+                stock[x["product_id"]] += x["qty"]
+        if op == "void":
+            prefix, _, _ = sales.pop(sid)["invoice_no"].rpartition("/")
+            numbered[prefix + "/"].pop(sid)
+            lines.pop(sid, None)
+        elif op == "finalize":
+            sales[sid] = {**sales[sid], "is_finalized": True}
+        else:
+            total = sum(products[x["product_id"]]["price"] * whole(x["qty"]) for x in items)
+            pay = whole(payment) or 0
+            if op == "create":
+                high += 1
+                sid, day = high, numbered.setdefault(prefix_of(r["created_at"]), {})
+                day[sid] = (day[max(day)] if day else 0) + 1
+                sales[sid] = {"id": sid, "invoice_no": f"{prefix_of(r['created_at'])}{day[sid]:05d}", "user_id": r["actor_id"],
+                              "is_finalized": False, "created_at": r["created_at"]}
+            sales[sid] = {**sales[sid], "payment_method": method, "total": total, "payment": pay, "change_amount": pay - total}
+            lines[sid] = [{"product_id": x["product_id"], "name": products[x["product_id"]]["name"],
+                           "price": products[x["product_id"]]["price"], "qty": whole(x["qty"])} for x in items]
+            for x in items:
+                stock[x["product_id"]] -= whole(x["qty"])
+            out[r["seq"]] = (op, reason is None, reason, sid, sales[sid]["invoice_no"], total, pay - total)
+    return out, {"stock": stock, "sales": sales, "lines": lines}

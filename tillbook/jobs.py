@@ -69,6 +69,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "amend_sales": ledger.amend_sales,
     "finalize_sales": ledger.finalize_sales,
     "void_sales": ledger.void_sales,
+    "apply_sale_requests": ledger.apply_sale_requests,
+    "restated_days": ledger.restated_days,
     "stock_admission": ledger.stock_admission,
     "invoice_numbers": ledger.invoice_numbers,
     "price_checkout_lines": ledger.price_checkout_lines,

@@ -26,12 +26,29 @@ from tillbook.sources import schemas
 from tillbook.sources.tables import distinct_requests
 
 
+@dataclass
+class SaleChanges:
+    """What a change job did to the sales: the ``sales`` and ``lines`` that are
+    new or changed; ``replaced``, the stored sales that are changed or gone, as
+    ``(sale_id, lines_too)``, with whether their stored lines go too; the catalog
+    with its new stock, if it changed; and one row with the highest sale id ever
+    given out, if new ones were."""
+
+    sales: DataFrame
+    lines: DataFrame
+    replaced: DataFrame
+    products: DataFrame | None = None
+    last_sale_id: DataFrame | None = None
+
+
 @dataclass
 class LedgerChange:
-    """Outcome rows and the rewritten tables of one change job."""
+    """Outcome rows of one change job, the tables it rewrote, and for changes to
+    sales the rows that differ."""
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    changes: SaleChanges | None = None
 
 
 # ---------------------------------------------------------------- pricing
@@ -206,6 +223,10 @@ def apply_stock(products: DataFrame, deltas: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- post
 
+def _replaced(sales: DataFrame, lines_too: bool) -> DataFrame:
+    return sales.select("sale_id", F.lit(lines_too).alias("lines_too"))
+
+
 def _stored_columns(sales: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sales and lines without the date column that a partitioned folder adds."""
     return (sales.select(*schemas.SALES.fieldNames()), items.select(*schemas.SALE_ITEMS.fieldNames()))
@@ -296,7 +317,8 @@ def post_checkouts(requests: DataFrame, products: DataFrame, sales: DataFrame,
         "pos_products": apply_stock(products, taken),
         "new_sales": new_sales,
         "new_sale_items": new_lines,
-    })
+    }, SaleChanges(new_sales, new_lines, _replaced(numbered.limit(0), True), apply_stock(products, taken),
+                   numbered.agg(F.coalesce(F.max("sale_id"), last_sale_id(sales, counters)).alias("last_sale_id"))))
 
 
 # ---------------------------------------------------------------- amend
@@ -417,7 +439,8 @@ def amend_sales(requests: DataFrame, products: DataFrame, sales: DataFrame,
         "pos_sales": rewritten,
         "pos_sale_items": kept.unionByName(fresh),
         "pos_products": apply_stock(products, taken),
-    })
+    }, SaleChanges(rewritten.join(acc.select(F.col("sale_id").alias("id")), "id", "left_semi"), fresh,
+                   _replaced(acc, True), apply_stock(products, taken)))
 
 
 # ---------------------------------------------------------------- finalize / void
@@ -426,18 +449,21 @@ def finalize_sales(requests: DataFrame, sales: DataFrame) -> LedgerChange:
     """Finalize requests: INVALID_ID, NOT_FOUND, else accepted (repeats too)."""
     reqs = distinct_requests(requests, ops=("finalize",))
     ids = sales.select(F.col("id").alias("sale_id"), F.lit(True).alias("found")).distinct()
-    ruled = (reqs.join(ids, "sale_id", "left")
-              .withColumn("reason", first_reason(
-                  (F.col("sale_id").isNull() | (F.col("sale_id") <= 0), "INVALID_ID"),
-                  (F.col("found").isNull(), "NOT_FOUND")))
-              .select("seq", "sale_id", F.col("reason").isNull().alias("accepted"), "reason"))
+    ruled = materialize(
+        reqs.join(ids, "sale_id", "left")
+        .withColumn("reason", first_reason(
+            (F.col("sale_id").isNull() | (F.col("sale_id") <= 0), "INVALID_ID"),
+            (F.col("found").isNull(), "NOT_FOUND")))
+        .select("seq", "sale_id", F.col("reason").isNull().alias("accepted"), "reason"), "ruled")
     done = ruled.where("accepted").select(F.col("sale_id").alias("id")).distinct() \
         .withColumn("__final", F.lit(True))
     updated = (sales.join(done, "id", "left")
                .withColumn("is_finalized", F.when(F.col("__final"), F.lit(True))
                            .otherwise(F.col("is_finalized")))
                .select(*schemas.SALES.fieldNames()))
-    return LedgerChange(ruled, {"pos_sales": updated})
+    return LedgerChange(ruled, {"pos_sales": updated}, SaleChanges(
+        updated.join(done, "id", "left_semi"), sales.sparkSession.createDataFrame([], schemas.SALE_ITEMS),
+        _replaced(done.withColumnRenamed("id", "sale_id"), False)))
 
 
 def _voidable(requests: DataFrame, sales: DataFrame, items: DataFrame,
@@ -472,8 +498,8 @@ def void_sales(requests: DataFrame, sales: DataFrame, items: DataFrame,
     """Admin voids: the sale and its lines are deleted (final or not) and
     their quantities return to stock, once per sale."""
     sales, items = _stored_columns(sales, items)
-    ruled = _voidable(requests, sales, items, products).withColumn(
-        "accepted", F.col("reason").isNull())
+    ruled = materialize(_voidable(requests, sales, items, products).select(
+        "seq", "sale_id", "reason", "units", F.col("reason").isNull().alias("accepted")), "ruled")
     outcomes = ruled.select("seq", "sale_id", "accepted", "reason",
                             F.when(F.col("accepted"), F.coalesce("units", F.lit(0)))
                             .cast("bigint").alias("returned_units"))
@@ -484,7 +510,7 @@ def void_sales(requests: DataFrame, sales: DataFrame, items: DataFrame,
         "pos_sales": sales.join(gone.withColumnRenamed("sale_id", "id"), "id", "left_anti"),
         "pos_sale_items": items.join(gone, "sale_id", "left_anti"),
         "pos_products": apply_stock(products, returned),
-    })
+    }, SaleChanges(sales.limit(0), items.limit(0), _replaced(gone, True), apply_stock(products, returned)))
 
 
 def stock_deltas(requests: DataFrame, sales: DataFrame, items: DataFrame,

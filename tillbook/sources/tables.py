@@ -10,14 +10,17 @@ reach the scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.functions.clock import PARTITION_DATE
 from tillbook.sources import schemas
 from tillbook.sources.storage import is_missing_path
+from tillbook.sources.versions import Layer, read_layers
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -111,7 +114,8 @@ def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType) ->
 
 @dataclass
 class Ledger:
-    """The six ledger tables of one shop, read lazily from a data folder."""
+    """The six ledger tables of one shop, read lazily from a data folder or from
+    a version that a change job published."""
 
     spark: SparkSession
     data_dir: str
@@ -120,9 +124,21 @@ class Ledger:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name, fmt=self.fmt)
+            parts = [layer.rows(read_table(self.spark, layer.root, name, layer.schema(schemas.ALL_TABLES[name]), self.fmt))
+                     for layer in self.layers(name)]
+            if not all(PARTITION_DATE in part.columns for part in parts):
+                parts = [part.drop(PARTITION_DATE) for part in parts]
+            self._cache[name] = reduce(DataFrame.unionByName, parts)
         return self._cache[name]
 
+    @cached_property
+    def _layers(self) -> dict[str, list[Layer]]:
+        return read_layers(self.spark, self.data_dir)
+
+    def layers(self, name: str) -> list[Layer]:
+        """Where the table lies."""
+        return self._layers.get(name, [Layer(self.data_dir)])
+
     @property
     def config(self) -> DataFrame:
         return self.table("pos_config")
@@ -147,15 +163,20 @@ class Ledger:
     def audit(self) -> DataFrame:
         return self.table("pos_audit_logs")
 
-    def records(self, name: str) -> DataFrame:
-        """A table of the till's records beside the ledger; empty if the
-        folder has none."""
+    def has(self, name: str) -> bool:
+        """Whether the table is stored at all."""
         try:
-            return self.table(name)
+            self.table(name)
         except AnalysisException as error:
             if is_missing_path(error):
-                return self.spark.createDataFrame([], schemas.TILL_RECORDS[name])
+                return False
             raise
+        return True
+
+    def records(self, name: str) -> DataFrame:
+        """A table of the till's records beside the ledger; empty if the
+        folder has none."""
+        return self.table(name) if self.has(name) else self.spark.createDataFrame([], schemas.TILL_RECORDS[name])
 
     @property
     def sale_counters(self) -> DataFrame:
