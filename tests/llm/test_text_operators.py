@@ -2,9 +2,12 @@
 of the same work.  All texts, secrets included, are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +17,7 @@ pytest.importorskip("tillbook.llm.jobs")
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm import decontamination, extraction, language, quality, toxicity
+from tillbook.llm import decontamination, extraction, language, quality, secrets, toxicity
 from tillbook.llm.secrets import known_secrets, mask_spans, random_strings, spell_spans
 from tillbook.llm.tokens import PrefixCounts, share_tokenizer, token_counts
 
@@ -53,6 +56,29 @@ def test_secrets_equal_a_plain_scan_and_are_masked(spark):
     assert not any(HEX in (m or "") or KEY in (m or "") for m in masked.values())
 
 
+def test_window_entropy_equals_a_plain_count(spark):
+    rnd = random.Random(6)
+    signs = string.ascii_letters + string.digits + "+/"
+    texts = ["".join(rnd.choices(signs[:k], k=n)) for k in (1, 2, 10, 64) for n in (20, 21, 45, 90)]
+
+    def plain(text):
+        windows = [Counter(text[i:i + 20]).values() for i in range(len(text) - 19)]
+        return max(-sum(n / 20 * math.log2(n / 20) for n in w) for w in windows)
+
+    rows = spark.createDataFrame([(t,) for t in texts], "s string").select("s", secrets._window_entropy(F.col("s"))).collect()
+    assert all(abs(found - plain(s)) < 1e-9 for s, found in rows)
+
+
+def test_long_strings_are_scanned_and_words_are_left_alone(spark):
+    rnd = random.Random(7)
+    letters = "".join(rnd.choices(string.ascii_letters, k=24))
+    texts = ["a-1-" * 50_000, "x " + "".join(rnd.choices(string.ascii_letters + string.digits, k=200_000)), f"key {letters}",
+             "/usr/local/share/doc-files/Read_Me_First and thisIsAVeryLongFunctionNameHere", "2025-03-01/2025-03-02/000123456789"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        spell_spans(random_strings(F.col("text"), known_secrets(F.col("text"))))).collect()
+    assert [r[0] for r in found] == ["", "entropy:2:200002", "entropy:4:28", "", ""]
+
+
 def test_token_counts_of_every_prefix(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -179,13 +205,14 @@ def test_classifiers_tell_their_classes_apart(spark):
 
     many = plain + [f"{a}{b}" for a in plain for b in ("ing", "ed", "ly", "ness", "able")]
     tagged = toxicity.fit(_labelled_texts(many + ["rotter"] * 4, many, 200))
-    texts = ["bread and milk", "the Rotter sells milk", None, "", "milk " * 5000]
+    long = "milk bread shop " * 100_000
+    texts = ["bread and milk", "the Rotter sells milk", None, "", long, f"{long} rotter {long}"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     rows = [r[0] for r in df.orderBy("i").select(toxicity.toxicity(F.col("text"), tagged)).collect()]
-    assert [r["score"] >= 0.5 for r in rows] == [False, True, False, False, False]
+    assert [r["score"] >= 0.5 for r in rows] == [False, True, False, False, False, True]
     assert [(s["start"], s["end"]) for s in rows[1]["spans"]] == [(4, 10)]
-    whole = toxicity._score(tagged.marginals([["milk"] * 5000])[0])
-    assert abs(rows[4]["score"] - whole) < 1e-9
+    short = toxicity.fit(_labelled_texts(many + ["rot"] * 4, many, 200))
+    assert "rot" in short.stems
 
     known = [("en", "the river runs through the town and the people walk there")] * 3 + [
         ("de", "der Fluss läuft durch die Stadt und die Leute gehen dorthin")] * 3
@@ -195,3 +222,19 @@ def test_classifiers_tell_their_classes_apart(spark):
     rows = df.orderBy("i").select(language.identify(F.col("text"), profiles).alias("l")).select("l.*").collect()
     assert [r["lang"] for r in rows] == ["en", "de", "und", "und", "und"]
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442")
+
+
+def test_marginals_equal_a_plain_forward_backward_pass():
+    rng = np.random.default_rng(8)
+    trans = rng.normal(size=(2, 2))
+    model = toxicity.ToxicSpanField({"scum": 3.0, "vile": 1.5}, -2.0, tuple(map(tuple, trans)))
+    texts = [[str(w) for w in rng.choice(["scum", "vile", "milk"], size=n, p=[0.1, 0.1, 0.8])] for n in (1, 2, 7, 60)]
+    for words, found in zip(texts, model.marginals(texts)):
+        weight = np.array([[0.0, model.stems.get(w, model.other)] for w in words])
+        forth, back = np.zeros((len(words), 2)), np.zeros((len(words), 2))
+        forth[0] = weight[0]
+        for i in range(1, len(words)):
+            forth[i] = weight[i] + np.logaddexp.reduce(forth[i - 1][:, None] + trans, axis=0)
+            back[-i - 1] = np.logaddexp.reduce(trans + weight[-i] + back[-i], axis=1)
+        both = forth + back
+        assert np.allclose(found, np.exp(both[:, 1] - np.logaddexp(both[:, 0], both[:, 1])))

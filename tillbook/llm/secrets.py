@@ -32,9 +32,12 @@ WINDOW = 20
 #: Least entropy, in bits a character, of a window of each character class.
 HEX_ENTROPY = 2.9
 MIXED_ENTROPY = 3.6
-#: Candidates without entropy worth a look: no digit, no letter, one character
-#: class changing at separators only (paths and compound words), or an address.
-ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$")
+#: What stands between the words and numbers of paths and compound words.
+SEPARATORS = r"[+/_=-]+"
+#: Words have one capital, and one more in so many letters at most, or only
+#: capitals.  They are no longer than the longest one.
+LETTERS_A_CAPITAL = 5
+LONGEST_WORD = 40
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -69,31 +72,44 @@ def _places(text: Column, pattern: str, kind: str, keep: Column | None = None) -
 
 
 def _window_entropy(s: Column) -> Column:
-    """The highest entropy of the windows over one string."""
+    """The highest entropy of the windows over one string.
+
+    The state holds the window's characters and the sum of n log n over their
+    counts n.  A step only looks at the window, so that time grows with the
+    string's length alone."""
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
     count = lambda part, ch: F.length(part) - F.length(F.replace(part, ch, F.lit("")))
 
-    def step(state: Column, i: Column) -> Column:
-        # state.sum: the sum of n log n over the counts n in the window.
-        full = i > WINDOW
-        enters, inside = F.substr(s, i, F.lit(1)), F.substr(
-            s, F.greatest(F.lit(1), i - WINDOW), F.least(i - 1, F.lit(WINDOW)))
+    def step(state: Column, enters: Column) -> Column:
+        inside = state["window"]
+        full = F.length(inside) >= WINDOW
         n = count(inside, enters)
         grown = state["sum"] + weight(n + 1) - weight(n)
-        leaves = F.substr(s, F.greatest(F.lit(1), i - WINDOW), F.lit(1))
-        m = count(F.concat(inside, enters), leaves)
+        leaves, both = F.left(inside, F.lit(1)), F.concat(inside, enters)
+        m = count(both, leaves)
         total = F.when(full, grown - weight(m) + weight(m - 1)).otherwise(grown)
-        entropy = F.when(i >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(total.alias("sum"), F.greatest(state["most"], entropy).alias("most"))
+        entropy = F.when(F.length(both) >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(F.lit(0.0))
+        return F.struct(F.right(both, F.lit(WINDOW)).alias("window"), total.alias("sum"),
+                        F.greatest(state["most"], entropy).alias("most"))
+
+    return F.aggregate(F.split(s, ""), F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most")),
+                       step, lambda state: state["most"])
+
+
+def _is_allowed(s: Column) -> Column:
+    """Whether a candidate is a harmless string: between separators it has only
+    numbers and words, which may be joined by capitals."""
+    def plain(part: Column) -> Column:
+        capitals = F.length(F.regexp_replace(part, "[^A-Z]", ""))
+        worded = ((capitals - 1) * LETTERS_A_CAPITAL <= F.length(part)) | (capitals == F.length(part))
+        return part.rlike("^[0-9]*$") | part.rlike("^[A-Za-z]+$") & worded & (F.length(part) <= LONGEST_WORD)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(s)),
-                       F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("most")), step,
-                       lambda state: state["most"])
+    return F.forall(F.split(s, SEPARATORS), plain)
 
 
 def _is_random(s: Column) -> Column:
     limit = F.when(s.rlike(r"^([0-9a-f]+|[0-9A-F]+)$"), HEX_ENTROPY).otherwise(MIXED_ENTROPY)
-    return F.when(s.rlike(ALLOWED), False).otherwise(_window_entropy(s) >= limit)
+    return F.when(_is_allowed(s), False).otherwise(_window_entropy(s) >= limit)
 
 
 def known_secrets(text: Column) -> Column:

@@ -41,8 +41,9 @@ def tokens(text: str | None) -> list[str]:
 
 
 def _stems(word: str) -> list[str]:
-    """The beginnings of a word's letter runs that can be a toxic stem."""
-    return [run[:n] for run in LETTERS.findall(word) for n in range(LEAST_STEM, len(run) + 1)]
+    """The beginnings of a word's letter runs that can be a toxic stem.  A short
+    run is only a stem as a whole."""
+    return [run[:n] for run in LETTERS.findall(word) for n in range(min(LEAST_STEM, len(run)), len(run) + 1)]
 
 
 def label_tokens(rows: list[tuple[str, str]],
@@ -230,49 +231,38 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, float]]:
     return out
 
 
-def _score(toxic: np.ndarray) -> float:
-    """The probability that at least one token is toxic."""
-    return float(-np.expm1(np.log1p(-np.minimum(toxic, 1 - 1e-12)).sum()))
+def _score(toxic: np.ndarray, floor: float) -> float:
+    """The probability that at least one token is toxic.  Each counts from the
+    floor, which neutral words don't exceed, so that length adds nothing."""
+    above = np.clip((toxic - floor) / (1 - floor), 0, 1 - 1e-12)
+    return float(-np.expm1(np.log1p(-above).sum()))
 
 
-class _PlainScores(dict):
-    """Scores of texts without any toxic stem, by number of tokens.  Their
-    tokens all have the same weight, and a token far from both ends does not
-    notice them, so beyond some length every token adds the same."""
-
-    SETTLED = 400
-
-    def __init__(self, model: ToxicSpanField) -> None:
-        super().__init__()
-        clean = lambda n: math.log1p(-_score(_chain(
-            np.full(n, model.other), np.arange(n) == 0, np.array(model.transitions))[0]))
-        self.clean = clean
-        self.settled = clean(self.SETTLED)
-        self.each = self.settled - clean(self.SETTLED - 1)
-
-    def __missing__(self, n: int) -> float:
-        clean = self.clean(n) if n < self.SETTLED else self.settled + (n - self.SETTLED) * self.each
-        self[n] = -math.expm1(clean)
-        return self[n]
+def _floor(model: ToxicSpanField) -> float:
+    """The highest probability of a word in a text without any toxic stem.  Words
+    far from both ends don't notice them, so one long text shows it."""
+    n = 400
+    return float(_chain(np.full(n, model.other), np.arange(n) == 0, np.array(model.transitions))[0].max())
 
 
 def toxicity(text: Column, model: ToxicSpanField) -> Column:
     """A struct of ``score`` (0 to 1) and ``spans`` (start, end, probability).
-    Null and empty texts score 0 and have no span."""
+    Texts without any toxic stem, null and empty ones included, score 0 and have
+    no span.  Repeated rows give repeated results."""
 
     @F.pandas_udf("score double, spans array<struct<start:int,end:int,probability:double>>")
     def tag(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights, plain = model.weights(), _PlainScores(model)
+        weights, floor = model.weights(), _floor(model)
         for batch in batches:
             scores, spans = [], []
             for text in batch:
                 words = tokens(text)
                 if max(map(weights.__getitem__, words), default=model.other) == model.other:
-                    scores.append(plain[len(words)])
+                    scores.append(0.0)
                     spans.append([])
                     continue
                 toxic = model.marginals([words], weights)[0]
-                scores.append(_score(toxic))
+                scores.append(_score(toxic, floor))
                 spans.append(_spans(text, toxic) if toxic.max() >= SPAN_PROBABILITY else [])
             yield pd.DataFrame({"score": scores, "spans": spans})
 
