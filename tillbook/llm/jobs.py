@@ -49,10 +49,12 @@ def cycling_weights(sources: list[str | None]) -> list[float]:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the target mix takes of each document."""
+    """How many words the target mix takes of each document, and the output
+    shard of each time that it takes it."""
     plan = plan_mix(_table(spark, folder, "documents"), cycling_weights, MIX_SHARE, MOST_REPEATS)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"])
-    return plan.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return plan.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"),
+                       F.col("draws.shard").alias("shards"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

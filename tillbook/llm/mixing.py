@@ -58,6 +58,10 @@ def fill_targets(sizes: list[int], weights: list[float], total: float, most_repe
     return targets
 
 
+#: The random draw can't take more blocks; those of a larger mix are longer.
+MOST_BLOCKS = 500_000_000
+
+
 @dataclass(frozen=True)
 class SplittingTree:
     """Deals each source's blocks out to ``shards`` output shards."""
@@ -133,6 +137,7 @@ def plan_mix(docs: DataFrame, weights: Callable[[list[str | None]], list[float]]
     targets = fill_targets(sizes, weights([r["source"] for r in found]), total_share * sum(sizes),
                            most_repeats)
     quotas = [round(t) for t in targets]
+    block_words = max(block_words, -(-sum(quotas) // MOST_BLOCKS))
     blocks = tuple(-(-q // block_words) for q in quotas)
     tree = SplittingTree(blocks, max(1, -(-sum(quotas) // shard_words)), seed)
 
@@ -171,13 +176,14 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: the columns of ``docs`` with ``mix_shard`` and
     ``mix_place``, one row for each time that a document is taken.  Shards are
     laid out one after the other, each shuffled within.  Of rows that are equal
-    in every column, one stands for all and is taken as often as they are."""
+    in every column, one stands for all and is taken as often as they are.
+    Columns that already have these two names, from an earlier mix, are replaced."""
     taken = (plan.select(F.col("row_key").alias("__key"), "size", F.explode("draws").alias("draw"))
-             .select("__key", "draw.*", (F.col("draw.words") < F.col("size")).alias("__part")))
-    single = docs.withColumn("__row", row_key(docs)).dropDuplicates(["__row"])
-    text = F.when(F.col("__part"), first_words(F.col("text"), F.col("words"))).otherwise(F.col("text"))
+             .select("__key", F.col("draw.shard").alias("__shard"), F.col("draw.place").alias("__place"),
+                     F.col("draw.words").alias("__words"), (F.col("draw.words") < F.col("size")).alias("__part")))
+    single = docs.withColumn("__row", row_key(docs)).dropDuplicates(["__row"]).drop("mix_shard", "mix_place")
+    text = F.when(F.col("__part"), first_words(F.col("text"), F.col("__words"))).otherwise(F.col("text"))
     return (single.join(taken, F.col("__row") == F.col("__key"))
-            .withColumn("text", text)
-            .withColumnsRenamed({"shard": "mix_shard", "place": "mix_place"})
-            .drop("__row", "__key", "__part", "words")
+            .withColumn("text", text).drop("__row", "__key", "__part", "__words")
+            .withColumnsRenamed({"__shard": "mix_shard", "__place": "mix_place"})
             .repartitionByRange("mix_shard", "mix_place").sortWithinPartitions("mix_shard", "mix_place"))
