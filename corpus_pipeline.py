@@ -21,6 +21,13 @@ from tillbook.llm.secrets import known_secrets, mask_spans, random_strings
 from tillbook.session import new_run_dir
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with their length, if they have it, as it is after a change of text."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality classifier doesn't reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -42,15 +49,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     known = docs.withColumn("__known", known_secrets(F.col("text")))
     spans = F.array_sort(F.concat("__known", random_strings(F.col("text"), F.col("__known"))))
     masked = known.withColumn("__spans", spans).withColumn("text", mask_spans(F.col("text"), F.col("__spans")))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+    return _counted(masked).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: documents in their shards' order, repeated as often
     as the mix takes them."""
-    return mixed_documents(docs, plan_mix(docs, jobs.cycling_weights, jobs.MIX_SHARE, jobs.MOST_REPEATS))
+    return _counted(mixed_documents(docs, plan_mix(docs, jobs.cycling_weights, jobs.MIX_SHARE, jobs.MOST_REPEATS)))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
