@@ -39,9 +39,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = re.compile(r"\s{1000}")
 #: Tokens, or characters of text, that are worked on at once; longer texts are
 #: worked on alone.
-SLICE = 1_000_000
+SLICE = 250_000
 #: Pairs of ids whose counts a task holds before it hands them on.
-HELD_PAIRS = 4_000_000
+HELD_PAIRS = 1_000_000
 #: Pairs with more than one in so many links are handed to every task.  There
 #: are fewer than this number of them.
 FREQUENT_PAIRS = 1_000_000
