@@ -81,5 +81,6 @@ def publish_version(spark: SparkSession, layers: dict[str, list[Layer]], out_dir
         new[name] = [*([] if dates is None else [x.without(dates) for x in layers[name]]), replace(own, by_date=True)]
     rows = [(name, i, x.root, list(x.replaced), x.by_date) for name, parts in new.items() for i, x in enumerate(parts)]
     (spark.createDataFrame(rows, _SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/{LAYERS}"))
-    publish({**{n: df for n, (df, _) in days.items()}, **whole, **more, **others}, out_dir, count=False, suffix=".parquet",
-            partition_by={name: [PARTITION_DATE] for name in days})
+    stored = {**{n: df for n, (df, _) in days.items()}, **whole, **more}
+    publish({**{f"{n}.parquet": df for n, df in stored.items()}, **others}, out_dir, count=False,
+            partition_by={f"{n}.parquet": [PARTITION_DATE] for n in days})
