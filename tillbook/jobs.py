@@ -104,6 +104,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "open_sales_for_edit": documents.open_sales_for_edit,
     "demand_forecast": reports.demand_forecast,
     "backup_restore_drill": lifecycle.backup_restore_drill,
+    "product_price_history": reports.product_price_history,
+    "product_abc_classes": reports.product_abc_classes,
+    "changes_after_final": accounts.changes_after_final,
+    "merge_duplicate_products": masterdata.merge_duplicate_products,
     "stream_audit_append": streams.stream_audit_append,
     "stream_post_sales": streams.stream_post_sales,
     "stream_hourly_revenue": streams.stream_hourly_revenue,

@@ -225,3 +225,25 @@ def user_sessions(events: DataFrame) -> DataFrame:
                  F.count_if(~login & ~logout).alias("event_count"),
                  F.count_if(F.col("action") == "CREATE_SALE").alias("sale_count"))
             .select("login_id", "user_id", "started_at", "logged_out_at", "event_count", "sale_count"))
+
+
+def changes_after_final(events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Amendments and voids of sales that were final by then, with who finalized
+    the sale first and whether it is still there.
+
+    Each sale's first finalization is found by an aggregate, so a sale with very
+    many events isn't sorted in one task."""
+    digits = unicode_trim("entity_id")
+    own = (events.dropDuplicates(["id"]).withColumn("action", unicode_trim("action"))
+           .where(F.col("action").isin("FINALIZE_SALE", "UPDATE_SALE", "DELETE_SALE") & digits.rlike("^[1-9][0-9]*$"))
+           .select("id", "user_id", "action", "created_at", digits.try_cast("bigint").alias("sale_id"))
+           .where("sale_id IS NOT NULL"))
+    first = (own.where("action = 'FINALIZE_SALE'").groupBy("sale_id")
+             .agg(F.min(F.struct("created_at", "id", "user_id")).alias("final")))
+    present = sales.select(F.col("id").alias("sale_id"), F.lit(True).alias("present"))
+    return (own.where("action <> 'FINALIZE_SALE'").join(first, "sale_id")
+            .where(F.struct("created_at", "id") > F.struct("final.created_at", "final.id"))
+            .join(present, "sale_id", "left")
+            .select(F.col("id").alias("event_id"), "sale_id", "action", "user_id", F.col("created_at").alias("changed_at"),
+                    F.col("final.created_at").alias("finalized_at"), F.col("final.user_id").alias("finalized_by"),
+                    F.coalesce("present", F.lit(False)).alias("still_present")))

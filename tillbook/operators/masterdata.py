@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import settings
+from tillbook.functions.text import WHITE_SPACE_CLASS, unicode_trim
 from tillbook.operators.admission import claim_in_order
-from tillbook.operators.ledger import LedgerChange, assign_ids
+from tillbook.operators.ledger import LedgerChange, apply_stock, assign_ids
 from tillbook.operators.numbering import first_per_key
 from tillbook.operators.validation import (clean_product_fields, clean_user_fields, first_reason,
                                            product_field_reason, user_missing_field)
@@ -240,3 +241,25 @@ def upsert_config(requests: DataFrame, config: DataFrame) -> LedgerChange:
     updated = config.join(pairs.select("key"), "key", "left_anti").unionByName(pairs)
     outcomes = ruled.select("seq", F.col("reason").isNull().alias("accepted"), "reason")
     return LedgerChange(outcomes, {"pos_config": updated})
+
+
+def duplicate_products(products: DataFrame) -> DataFrame:
+    """``(product_id, kept_id, moved_stock)`` of every product whose name, apart
+    from letter case and white space, is that of a product with a lower id.
+    Products without a name have no duplicates."""
+    name = F.lower(F.regexp_replace(unicode_trim("name"), f"{WHITE_SPACE_CLASS}+", " "))
+    named = products.select(F.col("id").alias("product_id"), F.col("stock").alias("moved_stock"), name.alias("name")).where("name <> ''")
+    kept = named.groupBy("name").agg(F.min("product_id").alias("kept_id"))
+    return named.join(kept, "name").where("product_id <> kept_id").select("product_id", "kept_id", "moved_stock")
+
+
+def merge_products(merges: DataFrame, products: DataFrame) -> DataFrame:
+    """The catalog after ``merges``: the kept products take over the stock."""
+    left = products.join(merges.select(F.col("product_id").alias("id")), "id", "left_anti")
+    return apply_stock(left, merges.select(F.col("kept_id").alias("product_id"), (-F.col("moved_stock")).alias("taken")))
+
+
+def merge_lines(merges: DataFrame, items: DataFrame) -> DataFrame:
+    """Sale lines with the kept product's id in place of a removed one."""
+    return (items.join(merges.select("product_id", "kept_id"), "product_id", "left")
+            .withColumn("product_id", F.coalesce("kept_id", "product_id")).select(*items.columns))

@@ -20,6 +20,8 @@ from pyspark.sql.window import Window
 from tillbook import settings
 from tillbook.functions.clock import (Clock, UtcRange, add_months, in_dates, in_range, local_date,
                                       local_month, local_time, normalize_limit, normalize_mode)
+from tillbook.operators.numbering import prefix_sums
+from tillbook.operators.ordering import global_position
 
 
 def one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
@@ -522,3 +524,46 @@ def demand_forecast(products: DataFrame, items: DataFrame, sales: DataFrame, clo
     return (products.select(F.col("id").alias("product_id")).join(sold, "product_id", "left")
             .select("product_id", F.greatest(F.lit(0.0), F.coalesce("units", F.lit(0)) / F.lit(float(weeks)))
                     .alias("forecast_units")))
+
+
+def product_price_history(sales: DataFrame, items: DataFrame, tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Each product's selling price over time: one row per run of selling days with
+    the same price, and all that the product sold on them.
+
+    A day's price is the one at which most units went, the higher on a tie.  Lines
+    are summed per product, day and price first; runs are then found among one row
+    per day of trade."""
+    days = sales.select(F.col("id").alias("sale_id"), local_date("created_at", tz).alias("day"))
+    at_price = (items.select("sale_id", "product_id", "price", "qty", "subtotal").join(days, "sale_id")
+                .groupBy("product_id", "day", "price")
+                .agg(F.sum("qty").alias("units"), F.sum("subtotal").alias("revenue")))
+    daily = (at_price.groupBy("product_id", "day")
+             .agg(F.max(F.struct("units", "price")).getField("price").alias("price"),
+                  F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    in_order = Window.partitionBy("product_id").orderBy("day")
+    runs = (daily.withColumn("before", F.lag("price").over(in_order))
+            .withColumn("run", F.count_if(~F.col("price").eqNullSafe(F.col("before"))).over(in_order)))
+    return (runs.groupBy("product_id", "run")
+            .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.first("price").alias("price"),
+                 F.min(F.struct("day", "before")).getField("before").alias("previous_price"),
+                 F.count(F.lit(1)).alias("selling_days"), F.sum("units").cast("bigint").alias("units"),
+                 F.sum("revenue").cast("bigint").alias("revenue")).drop("run"))
+
+
+def product_abc_classes(products: DataFrame, items: DataFrame, sales: DataFrame, clock: Clock) -> DataFrame:
+    """The catalog in classes by revenue in the clock's year: ``A`` for the
+    products that come before 80% of it is reached, best first, ``B`` before 95%,
+    else ``C``, as for products without revenue.
+
+    The running share is summed over ranges of the order, not in one task."""
+    sold = product_period_sales(products, items, sales, clock, "yearly").select(
+        "product_id", F.col("total_revenue").alias("revenue"), (-F.col("total_revenue")).alias("descending"))
+    placed = global_position(sold, ["descending", "product_id"])
+    summed = prefix_sums(placed, [], "position", {"before": F.col("revenue")})
+    every = placed.agg(F.sum("revenue").cast("decimal(38,0)")).scalar()
+    below = lambda percent: F.col("before").cast("decimal(30,0)") * 100 < F.col("every") * percent
+    return summed.withColumn("every", every).select(
+        "product_id", "revenue",
+        F.when(F.col("every") != 0, (F.col("before") + F.col("revenue")).cast("double") / F.col("every").cast("double"))
+        .alias("cumulative_share"),
+        F.when(F.col("revenue") == 0, "C").when(below(80), "A").when(below(95), "B").otherwise("C").alias("abc_class"))

@@ -5,13 +5,17 @@ settings, the resulting table)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import settings
+from tillbook.functions.clock import PARTITION_DATE, local_date
 from tillbook.operators import masterdata as M
 from tillbook.operators.ledger import LedgerChange
-from tillbook.session import new_run_dir
+from tillbook.session import materialize, new_run_dir
+from tillbook.sources import schemas
 from tillbook.sources.storage import publish, read_published
 from tillbook.sources.tables import Ledger, read_table
+from tillbook.sources.versions import publish_version
 
 
 def _run(spark: SparkSession, job: str, change: LedgerChange, out_dir: str | None,
@@ -83,3 +87,34 @@ def config_defaults_fill(spark: SparkSession, data_dir: str,
     """Settings with the default keys added where missing."""
     return M.config_defaults_fill(Ledger(spark, data_dir).config, default_name,
                                   default_description)
+
+
+def merge_duplicate_products(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Merge products that were entered more than once into the one with the lowest
+    id, which takes over their stock and sale lines.
+
+    Publishes a new version of the ledger (see :mod:`tillbook.sources.versions`).
+    Of lines stored by date, only the days with a moved line are written again."""
+    led, out_dir = Ledger(spark, data_dir), out_dir or new_run_dir(spark, "merge_duplicate_products")
+    merges = materialize(M.duplicate_products(led.products), "merges")
+    moved = led.items.join(merges, "product_id", "left_semi")
+    counts = moved.groupBy("product_id").agg(F.count(F.lit(1)).alias("moved_lines"))
+    outcomes = merges.join(counts, "product_id", "left").fillna(0, ["moved_lines"])
+    if PARTITION_DATE in led.items.columns:
+        # No more dates than days of trade.
+        dates = [r[0] for r in moved.select(PARTITION_DATE).distinct().collect()]
+        day = F.col(PARTITION_DATE)
+        lines = led.items.where(day.isin(*dates) | (day.isNull() if None in dates else F.lit(False)))
+    else:
+        dates = None
+        of_sale = led.sales.select(F.col("id").alias("sale_id"), local_date("created_at", tz).alias(PARTITION_DATE))
+        lines = led.items.join(of_sale, "sale_id", "left")
+    lines = M.merge_lines(merges, lines).repartitionByRange(PARTITION_DATE, "sale_id").sortWithinPartitions(PARTITION_DATE, "sale_id")
+    layers = {name: led.layers(name) for name in schemas.LEDGER_TABLES}
+    if led.has("pos_sale_counters"):
+        layers["pos_sale_counters"] = led.layers("pos_sale_counters")
+    publish_version(spark, layers, out_dir, others={"outcomes": outcomes},
+                    whole={"pos_products": M.merge_products(merges, led.products)},
+                    days={"pos_sale_items": (lines, dates)} if dates != [] else {})
+    return read_published(spark, out_dir, "outcomes")

@@ -217,3 +217,16 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of: str = settings.RE
     """Units of each product to expect in the coming week, for ordering stock."""
     led = Ledger(spark, data_dir)
     return R.demand_forecast(led.products, led.items, led.sales, _clock(as_of, tz))
+
+
+def product_price_history(spark: SparkSession, data_dir: str, tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """Each product's selling prices over time and how much it sold at each."""
+    led = Ledger(spark, data_dir)
+    return R.product_price_history(led.sales, led.items, tz)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str, as_of: str = settings.REPORT_AS_OF,
+                        tz: str = settings.SHOP_TIME_ZONE) -> DataFrame:
+    """The catalog in classes A, B and C by share of the year's revenue."""
+    led = Ledger(spark, data_dir)
+    return R.product_abc_classes(led.products, led.items, led.sales, _clock(as_of, tz))
