@@ -1,5 +1,6 @@
 """In-order stock admission equals a serial loop, also with returned (negative) quantities."""
 
+import logging
 import random
 
 import pytest
@@ -55,3 +56,17 @@ def test_random_baskets_with_returns(spark, seed):
     got = {r["seq"]: r["accepted"] for r in
            admit_in_order(df, st).collect()}
     assert got == serial(demand, stock)
+
+
+def test_a_chain_of_baskets_takes_a_round_for_each_slice_not_for_each_basket(spark, caplog):
+    # Each basket competes with the one before and the one after it.
+    demand = [(seq, p, 1, True) for seq in range(1, 61) for p in (seq, seq + 1)]
+    stock = {p: 1 for p in range(1, 62)}
+    df = spark.createDataFrame(demand, "seq bigint, product_id bigint, delta bigint, constrained boolean")
+    st = spark.createDataFrame(list(stock.items()), "product_id bigint, stock bigint")
+    for sizes, rounds in (({}, 1), ({"slice_size": 20}, 4)):
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "tillbook.operators.admission"):
+            got = {r["seq"]: r["accepted"] for r in admit_in_order(df, st, **sizes).collect()}
+        assert got == serial(demand, stock)
+        assert 1 <= len(caplog.records) <= rounds
