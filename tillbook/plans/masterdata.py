@@ -11,7 +11,7 @@ from tillbook import settings
 from tillbook.functions.clock import PARTITION_DATE, local_date
 from tillbook.operators import masterdata as M
 from tillbook.operators.ledger import LedgerChange
-from tillbook.session import materialize, new_run_dir
+from tillbook.session import joins_by_key, materialize, new_run_dir
 from tillbook.sources import schemas
 from tillbook.sources.storage import publish, read_published
 from tillbook.sources.tables import Ledger, read_table
@@ -25,6 +25,7 @@ def _run(spark: SparkSession, job: str, change: LedgerChange, out_dir: str | Non
     return read_published(spark, out_dir, result)
 
 
+@joins_by_key
 def create_products(spark: SparkSession, data_dir: str, out_dir: str | None = None
                     ) -> DataFrame:
     """Insert valid new products; the first use of a SKU wins."""
@@ -34,6 +35,7 @@ def create_products(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _run(spark, "create_products", change, out_dir)
 
 
+@joins_by_key
 def update_products(spark: SparkSession, data_dir: str, out_dir: str | None = None
                     ) -> DataFrame:
     """Replace product fields by id."""
@@ -42,6 +44,7 @@ def update_products(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _run(spark, "update_products", change, out_dir)
 
 
+@joins_by_key
 def delete_products(spark: SparkSession, data_dir: str, out_dir: str | None = None
                     ) -> DataFrame:
     """Delete products no sale line refers to."""
@@ -51,6 +54,7 @@ def delete_products(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _run(spark, "delete_products", change, out_dir)
 
 
+@joins_by_key
 def create_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert new accounts with unique usernames."""
     change = M.create_users(read_table(spark, data_dir, "account_requests"),
@@ -58,6 +62,7 @@ def create_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _run(spark, "create_users", change, out_dir)
 
 
+@joins_by_key
 def update_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace username and role of accounts; keep the credential unless a new one is given."""
     change = M.update_users(read_table(spark, data_dir, "account_requests"),
@@ -65,6 +70,7 @@ def update_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _run(spark, "update_users", change, out_dir)
 
 
+@joins_by_key
 def delete_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete accounts that are not protected, not the actor and not referenced."""
     led = Ledger(spark, data_dir)
