@@ -31,7 +31,7 @@ from tillbook import settings
 from tillbook.functions.clock import local_date, local_time
 from tillbook.operators.audit import normalize_audit
 from tillbook.operators.ledger import items_digest, post_checkouts, sales_digest
-from tillbook.session import new_run_dir
+from tillbook.session import joins_by_key, new_run_dir
 from tillbook.sources import schemas
 from tillbook.sources.storage import MANIFEST, is_missing_path, publish
 from tillbook.sources.tables import Ledger, table_path
@@ -130,6 +130,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+@joins_by_key
 def stream_post_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       checkpoint_dir: str | None = None, source: str | None = None,
                       max_files_per_trigger: int | None = None,
