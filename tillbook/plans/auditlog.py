@@ -12,7 +12,7 @@ from tillbook import settings
 from tillbook.operators import ledger as L
 from tillbook.operators import masterdata as M
 from tillbook.operators.audit import change_events
-from tillbook.session import new_run_dir
+from tillbook.session import joins_by_key, new_run_dir
 from tillbook.sources.storage import publish, read_published
 from tillbook.sources.tables import Ledger, distinct_requests, read_table
 
@@ -93,6 +93,7 @@ def change_audit_events(spark: SparkSession, data_dir: str, tz: str = settings.S
     return change_events([p for p in parts if p is not None], led.users, led.audit)
 
 
+@joins_by_key
 def append_audit_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         tz: str = settings.SHOP_TIME_ZONE,
                         runs: Mapping[str, str] | None = None) -> DataFrame:
