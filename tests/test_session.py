@@ -1,6 +1,6 @@
 """The change jobs' joins, whose tables grow with the ledger."""
 
-from tillbook.plans import ledger
+from tillbook.plans import auditlog, ledger
 from tillbook.session import BROADCAST_LIMITS
 
 from test_till import write_ledger
@@ -18,3 +18,15 @@ def test_a_change_job_sends_no_table_through_the_driver(spark, tmp_path, monkeyp
         spark.conf.unset(BROADCAST_LIMITS[0])
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_audit_job_sends_no_table_through_the_driver(spark, tmp_path, monkeypatch, capsys):
+    def events(spark, *_):
+        joined = spark.range(9).join(spark.range(3), "id")
+        joined.explain()
+        return joined
+
+    monkeypatch.setattr(auditlog, "change_audit_events", events)
+    assert auditlog.append_audit_events(spark, str(tmp_path), f"{tmp_path}/out").count() == 3
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
