@@ -1,7 +1,9 @@
 """The change jobs' joins, whose tables grow with the ledger."""
 
+from tillbook.operators.ledger import post_checkouts
 from tillbook.plans import auditlog, ledger
 from tillbook.session import BROADCAST_LIMITS
+from tillbook.streaming import jobs
 
 from test_till import write_ledger
 
@@ -30,3 +32,16 @@ def test_the_audit_job_sends_no_table_through_the_driver(spark, tmp_path, monkey
     assert auditlog.append_audit_events(spark, str(tmp_path), f"{tmp_path}/out").count() == 3
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_stream_sends_no_table_through_the_driver(spark, tmp_path, monkeypatch, capsys):
+    def post(*args):
+        change = post_checkouts(*args)
+        change.outcomes.explain()
+        return change
+
+    monkeypatch.setattr(jobs, "post_checkouts", post)
+    path = write_ledger(spark, str(tmp_path), 6, requests=20)
+    assert jobs.stream_post_sales(spark, path, f"{tmp_path}/out").count()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
